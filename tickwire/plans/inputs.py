@@ -24,7 +24,9 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_topic(spark, table_path(tables_dir, TOPIC_TABLE))
+    """The stored topic, spread over at least the cluster's default parallelism."""
+    return read_topic(spark, table_path(tables_dir, TOPIC_TABLE),
+                      min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def classified_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickwire.session import shared_root
 from tickwire.sources import storage
 
 
@@ -82,9 +83,10 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: Str
     """
     check_schema(updates, schema, "update")
     columns = [f.name for f in schema.fields]
+    shared_root(spark)
     if not table_exists(spark, path):
-        (updates.select(*columns).write.mode("overwrite").format(fmt)
-         .partitionBy(partition_column).save(path))
+        (updates.select(*columns).repartition(partition_column).write.mode("overwrite")
+         .format(fmt).partitionBy(partition_column).save(path))
         return
     touched = _touched_values(updates, partition_column)
     if not touched:
@@ -98,6 +100,7 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: Str
         winner = F.max_by(F.struct(*columns), F.struct(*order))
         merged = both.groupBy(*keys).agg(winner.alias("_row")).select("_row.*")
     merged = merged.checkpoint(eager=True)
-    (merged.select(*columns).write.mode("overwrite").format(fmt)
+    # One task per day: each rewritten day gets one file.
+    (merged.select(*columns).repartition(partition_column).write.mode("overwrite").format(fmt)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_column).save(path))

@@ -21,23 +21,32 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 def read_topic(spark: SparkSession, path: str, *, file_glob: str | None = None,
                fmt: str = "parquet", options: Mapping[str, str] | None = None,
-               topics: str | None = None) -> DataFrame:
+               topics: str | None = None, min_partitions: int | None = None) -> DataFrame:
     """Read a whole topic in batch, earliest to latest, with the message schema.
 
     ``path`` is a topic folder (or one file) for file formats. For ``fmt="kafka"``,
     ``topics`` is the comma-separated subscription and ``options`` carries the
     connection settings; the read spans earliest to latest offsets.
+
+    ``min_partitions`` plays the part of the Kafka source option of that name: a
+    folder scan that yields fewer splits (one large file, say) is spread over that
+    many tasks so decoding runs in parallel. A scan with enough splits is untouched.
     """
     if fmt == "kafka":
         reader = (spark.read.format("kafka").options(**(options or {}))
                   .option("subscribe", topics)
                   .option("startingOffsets", "earliest")
                   .option("endingOffsets", "latest"))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load().select(*MESSAGE_COLUMNS)
     reader = spark.read.schema(MESSAGE_SCHEMA).options(**(options or {}))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    return reader.format(fmt).load(path).select(*MESSAGE_COLUMNS)
+    messages = reader.format(fmt).load(path).select(*MESSAGE_COLUMNS)
+    if min_partitions and messages.rdd.getNumPartitions() < min_partitions:
+        messages = messages.repartition(min_partitions)
+    return messages
 
 
 def read_topic_stream(spark: SparkSession, path: str, *, file_glob: str | None = None,
