@@ -2,13 +2,16 @@
 
 The messages are staged once, one file per symbol (a shuffle by symbol, then
 ``partitionBy("symbol")``). A stream then reads the staging folder one file per
-micro-batch and appends it to the topic folder, triggered every ``interval_seconds``,
+micro-batch and appends it to the topic folder,
 so each release, and each micro-batch a reader of the topic sees, holds exactly one
-symbol. Pacing is off by default: without an interval the releases follow at once.
+symbol; a release is written only once the interval has passed since the previous
+one finished. Pacing is off by default: without an interval releases follow at once.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from tickwire.plans import inputs
 from tickwire.plans.publish import DAILY_TOPIC, PublishParams, lookback_history, record_messages
 from tickwire.session import run_folder
 from tickwire.sources.topic import message_frame, read_topic
-from tickwire.streaming.sinks import start_append
+from tickwire.streaming.sinks import start_batches
 
 STAGED_SCHEMA = "key binary, value binary, symbol string"
 DEFAULT_INTERVAL_SECONDS = 300
@@ -29,23 +32,33 @@ def stage_by_symbol(records: DataFrame, staging: str) -> None:
 
 
 def release_paced(spark: SparkSession, staging: str, topic_folder: str, checkpoint: str,
-                  topic: str = DAILY_TOPIC, interval_seconds: int | None = None) -> list[dict]:
+                  topic: str = DAILY_TOPIC, interval_seconds: float | None = None) -> list[dict]:
     """Append the staged files to the topic, one file (one symbol) per micro-batch.
 
-    Returns the progress of each micro-batch that released messages; their trigger
-    times are at least ``interval_seconds`` apart when an interval is given.
+    Each micro-batch is written to its own folder under the topic folder, replacing
+    that folder if the batch is retried, so a release lands once. Before writing,
+    the handler waits until ``interval_seconds`` have passed since the previous
+    release finished. Returns one entry per release: batch id, messages and the time
+    the release finished.
     """
+    releases: list[dict] = []
+
+    def release(batch: DataFrame, batch_id: int) -> None:
+        if interval_seconds and releases:
+            wait = releases[-1]["_finished"] + interval_seconds - time.monotonic()
+            if wait > 0:
+                time.sleep(wait)
+        folder = f"{topic_folder}/release={batch_id:06d}"
+        message_frame(batch.select("key", "value"), topic).write.mode("overwrite").parquet(folder)
+        rows = spark.read.parquet(folder).count()
+        if rows:
+            releases.append({"batch_id": batch_id, "messages": rows,
+                             "released_at": time.time(), "_finished": time.monotonic()})
+
     stream = (spark.readStream.schema(STAGED_SCHEMA).option("maxFilesPerTrigger", "1")
               .parquet(staging))
-    released = message_frame(stream.select("key", "value"), topic)
-    interval = f"{interval_seconds} seconds" if interval_seconds else None
-    query = start_append(spark, released, topic_folder, checkpoint, interval=interval)
-    if interval:
-        query.processAllAvailable()
-        query.stop()
-    else:
-        query.awaitTermination()
-    return [p for p in query.recentProgress if p["numInputRows"] > 0]
+    start_batches(spark, stream, topic_folder, checkpoint, release).awaitTermination()
+    return [{k: v for k, v in r.items() if not k.startswith("_")} for r in releases]
 
 
 def publish_history_paced(spark: SparkSession, history: DataFrame, members: DataFrame,
