@@ -172,11 +172,24 @@ def _fetch_partition(fetch: Fetch):
                 except Exception as exc:
                     out.append(pd.DataFrame([{**base, "error": f"{type(exc).__name__}: {exc}"}]))
             if out:
-                yield pd.concat(out, ignore_index=True).reindex(columns=names)
+                yield _conform(pd.concat(out, ignore_index=True).reindex(columns=names))
 
     return run
 
 
+def _conform(frame: pd.DataFrame) -> pd.DataFrame:
+    """Plain numpy-backed columns in the dtypes of :data:`FETCHED_SCHEMA`."""
+    for field in FETCHED_SCHEMA.fields:
+        column = frame[field.name]
+        if isinstance(field.dataType, StringType):
+            frame[field.name] = column.astype(object).where(column.notna(), None)
+        elif isinstance(field.dataType, LongType):
+            frame[field.name] = column.astype("Int64")
+        else:
+            frame[field.name] = pd.to_numeric(column, errors="coerce").astype("float64")
+    return frame
+
+
 def fetch_history(requests: DataFrame, fetch: Fetch, partitions: int | None = None) -> DataFrame:
     """Call ``fetch`` once per request row, in parallel across tasks.
 
