@@ -107,7 +107,8 @@ def test_every_stored_message_matches_brute_force(spark, tables, require_fields)
 
 
 def test_payload_is_parsed_once(spark, small_dir):
-    df = classify_messages(inputs.topic_messages(spark, small_dir)).where("status = 'ok'")
+    df = (classify_messages(inputs.topic_messages(spark, small_dir))
+          .where("status = 'ok' AND symbol IS NOT NULL AND date > DATE '2024-01-01'"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan

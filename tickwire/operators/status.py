@@ -45,15 +45,8 @@ def classify_messages(messages: DataFrame, require_fields: bool = True) -> DataF
     (JSON null gives NULL) and NULL for every other status.
     """
     value = F.col("value")
-    # The parse sits under a generator so the optimizer cannot copy it into
-    # filters that later steps push down; each row is parsed exactly once.
-    parsed = messages.select(
-        "*",
-        F.inline(F.array(F.struct(
-            codec.payload_text(value).alias(_TEXT),
-        ))),
-    ).select("*", F.inline(F.array(F.struct(
-        codec.parse_object(F.col(_TEXT)).alias(_PARSED)))))
+    parsed = messages.select("*", codec.payload_text(value).alias(_TEXT)).select(
+        "*", codec.parse_object(F.col(_TEXT)).alias(_PARSED))
 
     p = F.col(_PARSED)
     fields = {name: p[name] for name in BAR_FIELDS}
@@ -84,11 +77,15 @@ def classify_messages(messages: DataFrame, require_fields: bool = True) -> DataF
         **{n: codec.variant_double(fields[n]) for n in PRICE_FIELDS},
     }
     input_columns = [F.col(c) for c in messages.columns]
+    # The result leaves through a generator: filters that later steps put on the
+    # status or bar columns stay above it instead of being pushed down with the
+    # classification (and its parse) copied into them. Each row is parsed once.
     return (parsed
             .select(*input_columns, p.alias(_PARSED), status.alias("status"),
                     *[typed[n].alias(f"_typed_{n}") for n in BAR_FIELDS])
-            .select(*input_columns, "status",
-                    *[F.when(is_ok, F.col(f"_typed_{n}")).alias(n) for n in BAR_FIELDS]))
+            .select(*input_columns, F.inline(F.array(F.struct(
+                F.col("status"),
+                *[F.when(is_ok, F.col(f"_typed_{n}")).alias(n) for n in BAR_FIELDS])))))
 
 
 def ok_bars(classified: DataFrame) -> DataFrame:
