@@ -13,6 +13,7 @@ from tickwire.functions import bar_key, utc_day
 from tickwire.operators.status import ok_bars
 from tickwire.plans import inputs
 from tickwire.schemas import OK, PRICE_FIELDS
+from tickwire.session import shared_root
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -121,14 +122,18 @@ def top_symbols_by_messages(classified: DataFrame, top: int = 10) -> DataFrame:
     Counting is a partial aggregation, so a hot symbol costs one row per map task.
     The rank of a symbol is 1 plus the number of symbols with strictly more messages;
     it is computed from the histogram of counts at or above the ``top``-th count,
-    which has at most ``top`` distinct values, and the total for ``share`` is a
-    scalar subquery.
+    which has at most ``top`` distinct values. The threshold and the total for
+    ``share`` are scalar subqueries over the per-symbol counts.
     """
     named = ok_bars(classified).where(F.col("symbol").isNotNull())
-    counts = named.groupBy("symbol").agg(F.count(F.lit(1)).alias("messages"))
+    # One row per symbol spelling: computed once (checkpointed to the shared folder),
+    # then read for the threshold, the ranks and the total.
+    shared_root(classified.sparkSession)
+    counts = (named.groupBy("symbol").agg(F.count(F.lit(1)).alias("messages"))
+              .checkpoint(eager=True))
     threshold = (counts.select("messages").orderBy(F.desc("messages")).limit(top)
                  .agg(F.min("messages")).scalar())
-    total = named.agg(F.count(F.lit(1))).scalar()
+    total = counts.agg(F.sum("messages")).scalar()
     leaders = counts.where(F.col("messages") >= threshold)
     histogram = leaders.groupBy("messages").agg(F.count(F.lit(1)).alias("symbols"))
     # At most ``top`` rows: the counts at or above the top-th count.
