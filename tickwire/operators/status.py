@@ -81,7 +81,7 @@ def classify_messages(messages: DataFrame, require_fields: bool = True) -> DataF
     # status or bar columns stay above it instead of being pushed down with the
     # classification (and its parse) copied into them. Each row is parsed once.
     return (parsed
-            .select(*input_columns, p.alias(_PARSED), status.alias("status"),
+            .select(*input_columns, status.alias("status"),
                     *[typed[n].alias(f"_typed_{n}") for n in BAR_FIELDS])
             .select(*input_columns, F.inline(F.array(F.struct(
                 F.col("status"),

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from tickwire.operators.status import classify_messages
 from tickwire.operators.validate import fail_on, kept_bars, quarantined
 from tickwire.plans import inputs
 from tickwire.schemas import (BAD_DATE, BAD_JSON, BAD_NUMBER, BAD_UTF8, BAR_FIELDS,
-                              BAR_SCHEMA, MISSING_FIELD, NULL_PAYLOAD, PRICE_FIELDS,
+                              BAR_SCHEMA, MISSING_FIELD, NULL_PAYLOAD, OK, PRICE_FIELDS,
                               QUARANTINE_SCHEMA)
 from tickwire.session import run_folder
 from tickwire.sources.tables import append_table, merge_by_key, read_table
@@ -65,11 +66,23 @@ def ingest(spark: SparkSession, messages: DataFrame, bar_table: str, quarantine_
            mode: str = "tolerant", fmt: str = "parquet") -> None:
     """Append the messages' bars to ``bar_table`` and rejects to ``quarantine_table``.
 
-    Both tables are created on first use. Each write scans the messages once.
+    Both tables are created on first use. Messages are decoded once: the classified
+    rows are kept on executor disk (payload bytes only for rejected rows) while both
+    tables are written from them; a lost block is recomputed from the messages.
     """
-    bars, rejected = ingest_frames(messages, mode)
-    append_table(spark, bars, bar_table, BAR_SCHEMA, fmt)
-    append_table(spark, rejected, quarantine_table, QUARANTINE_SCHEMA, fmt)
+    rules = RULES[mode]
+    classified = fail_on(classify_messages(messages, rules.require_fields), rules.fatal,
+                         f"{mode} ingest")
+    slim = classified.select(
+        "topic", "partition", "offset", "status", *BAR_FIELDS,
+        F.when(F.col("status") != F.lit(OK), F.col("value")).alias("value"),
+    ).persist(StorageLevel.DISK_ONLY)
+    try:
+        append_table(spark, kept_bars(slim), bar_table, BAR_SCHEMA, fmt)
+        append_table(spark, quarantined(slim, rules.quarantine), quarantine_table,
+                     QUARANTINE_SCHEMA, fmt)
+    finally:
+        slim.unpersist()
 
 
 def _ingest_job(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
