@@ -43,18 +43,22 @@ def vendor_history_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame
 def vendor_restatements(history: DataFrame) -> DataFrame:
     """Records superseded by a later record for the same symbol, series and day.
 
-    Copies of a record collapse first; then one window per (symbol, series, day)
-    finds the current record. A day holds only its restatements, so the window is
-    small whatever the size of the history.
+    One shuffle by (symbol, series, day): a window over each day finds the current
+    record, and a window over each record id keeps one of its copies. A day holds only
+    its restatements, so the windows are small whatever the size of the history.
     """
     key = list(vendor.VENDOR_KEY)
     records = (vendor.with_vendor_day(history)
                .select(*key, "record_id", "updated_at", F.col("CH_CLOSING_PRICE").alias("close"))
-               .dropDuplicates(["record_id"]))
+               .repartition(*key))
+    # Copies of a record share its day, so both windows run on one shuffle by day.
     newest_first = Window.partitionBy(*key).orderBy(F.desc("updated_at"), F.desc("record_id"))
+    copies = Window.partitionBy(*key, "record_id").orderBy("updated_at")
     current = F.first(F.struct("record_id", "close")).over(newest_first)
-    ranked = records.select("*", current.alias("_current"))
-    return (ranked.where(F.col("record_id") != F.col("_current.record_id"))
+    ranked = records.select("*", current.alias("_current"),
+                            F.row_number().over(copies).alias("_copy"))
+    return (ranked.where((F.col("_copy") == 1)
+                         & (F.col("record_id") != F.col("_current.record_id")))
             .select(F.col("CH_SYMBOL").alias("symbol"), F.col("CH_SERIES").alias("series"),
                     F.col("day").alias("date"), "record_id", "updated_at", "close",
                     F.col("_current.record_id").alias("current_record_id"),
