@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwire.llm.decontaminate import find_leaks
 from tickwire.llm.packing import pack_documents
+from tickwire.llm.quality_rules import judge_documents
 from tickwire.llm.url_filter import UrlRule, judge_urls
 from tickwire.llm.warc import read_archives, write_archives
 from tickwire.plans.inputs import read
@@ -49,3 +50,10 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_archives(spark, path).select(
         F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast("long").alias("refers_to"), "target_uri", "problem")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document and whether its own rules and its host's record keep it."""
+    return judge_documents(read(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        "kept", "host_rate")
