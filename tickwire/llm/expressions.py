@@ -26,10 +26,10 @@ def match_spans(text: Column, pattern: str, keep: Callable[[Column], Column] | N
     none = F.lit(None).cast(SPANS)
 
     def step(state: Column, piece: Column) -> Column:
-        return let(state["at"] + F.length(piece["0"]), lambda start: let(
-            start + F.coalesce(F.length(piece["1"]), F.lit(0)), lambda end: F.struct(
+        return let(state["at"] + F.length(piece["gap"]), lambda start: let(
+            start + F.coalesce(F.length(piece["match"]), F.lit(0)), lambda end: F.struct(
                 end.alias("at"),
-                F.when(piece["1"].isNotNull() & (keep(piece["1"]) if keep else F.lit(True)),
+                F.when(piece["match"].isNotNull() & (keep(piece["match"]) if keep else F.lit(True)),
                        F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"))))
                 .otherwise(state["found"]).alias("found"))))
 

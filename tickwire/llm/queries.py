@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickwire.llm.decontaminate import find_leaks
 from tickwire.llm.packing import pack_documents
 from tickwire.llm.quality_rules import judge_documents
+from tickwire.llm.secret_scan import BASE_RULES, FORMAT_RULES, described, find_secrets
 from tickwire.llm.url_filter import UrlRule, judge_urls
 from tickwire.llm.warc import read_archives, write_archives
 from tickwire.plans.inputs import read
@@ -57,3 +58,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_documents(read(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "host_rate")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in every document: counts and places."""
+    found = F.col("secrets")
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", *(F.size(found[kind]).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(described(found, base), 256).alias("base_sha256"),
+        described(found, [*base, *(rule.kind for rule in FORMAT_RULES)]).alias("spans"))
