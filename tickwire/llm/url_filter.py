@@ -86,13 +86,16 @@ class RuleIndex:
 
 
 def _token_counts(targets: DataFrame, rules: Sequence[UrlRule]) -> dict[str, int]:
-    """URLs that hold each of the rules' tokens: at most one row for each such token."""
+    """URLs that hold each of the rules' tokens: at most one row for each such token.
+
+    The tokens are broadcast: they are no more than the rules, which the caller holds in a list.
+    """
     tokens = sorted(set().union(*(rule.tokens() for rule in rules)))
     if len(tokens) < 2:
         return {}
     wanted = targets.sparkSession.createDataFrame([(t,) for t in tokens], "token string")
     held = targets.select(F.explode(F.array_distinct(F.split(F.lower("target"), "[^a-z0-9]+"))).alias("token"))
-    return dict(held.join(wanted, "token").groupBy("token").count().collect())
+    return dict(held.join(F.broadcast(wanted), "token").groupBy("token").count().collect())
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], page_rules: Sequence[UrlRule] = PAGE_RULES,
