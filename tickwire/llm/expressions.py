@@ -15,15 +15,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def match_spans(text: Column, pattern: str, keep: Callable[[Column], Column] | None = None) -> Column:
+def match_spans(text: Column, pattern: str | Column, keep: Callable[[Column], Column] | None = None) -> Column:
     """Start and end, in code points, of the leftmost non-overlapping matches of a pattern.
 
     The text is split at the matches, so the lengths of gaps and matches add up to places.
     ``keep`` tells which matches count; the others are still passed over as a whole.
     """
+    pattern = pattern if isinstance(pattern, Column) else F.lit(pattern)
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    none = F.lit(None).cast(SPANS)
+                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
 
     def step(state: Column, piece: Column) -> Column:
         return let(state["at"] + F.length(piece["gap"]), lambda start: let(
@@ -33,9 +33,22 @@ def match_spans(text: Column, pattern: str, keep: Callable[[Column], Column] | N
                        F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"))))
                 .otherwise(state["found"]).alias("found"))))
 
-    start = F.struct(F.lit(0).alias("at"), F.coalesce(none, F.array().cast(SPANS)).alias("found"))
-    return F.aggregate(pieces, start, step, lambda state: state["found"])
+    start = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
+    return F.when(F.regexp_like(text, pattern),
+                  F.aggregate(pieces, start, step, lambda state: state["found"])).otherwise(no_spans())
 
 
 def no_spans() -> Column:
     return F.array().cast(SPANS)
+
+
+def named_spans(spans: Column, kind: str, rank: int = 0) -> Column:
+    """Spans as structs that sort by start, then rank."""
+    return F.transform(spans, lambda s: F.struct(
+        s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+
+
+def described(named: Column) -> Column:
+    """``kind:start:end`` of each span, joined by commas in the order given."""
+    return F.array_join(F.transform(named, lambda s: F.concat_ws(
+        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")

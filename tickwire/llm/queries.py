@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tickwire.llm.decontaminate import find_leaks
 from tickwire.llm.packing import pack_documents
+from tickwire.llm.personal_data import BASE_KINDS, described_personal, find_personal_data
 from tickwire.llm.quality_rules import judge_documents
-from tickwire.llm.secret_scan import BASE_RULES, FORMAT_RULES, described, find_secrets
+from tickwire.llm.secret_scan import BASE_RULES, FORMAT_RULES, described_secrets, find_secrets
 from tickwire.llm.url_filter import UrlRule, judge_urls
 from tickwire.llm.warc import read_archives, write_archives
 from tickwire.plans.inputs import read
@@ -66,5 +67,14 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = [rule.kind for rule in BASE_RULES]
     return find_secrets(read(spark, tables_dir, "documents").select("doc_id", "text")).select(
         "doc_id", *(F.size(found[kind]).cast("long").alias(f"n_{kind}") for kind in base),
-        F.sha2(described(found, base), 256).alias("base_sha256"),
-        described(found, [*base, *(rule.kind for rule in FORMAT_RULES)]).alias("spans"))
+        F.sha2(described_secrets(found, base), 256).alias("base_sha256"),
+        described_secrets(found, [*base, *(rule.kind for rule in FORMAT_RULES)]).alias("spans"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the terms that would give it away."""
+    found = F.col("personal")
+    return find_personal_data(read(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", *(F.size(found[kind]).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(described_personal(found, list(BASE_KINDS)), 256).alias("base_sha256"),
+        described_personal(found).alias("spans"))

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwire.llm.expressions import let, match_spans, no_spans
+from tickwire.llm.expressions import described, let, match_spans, named_spans, no_spans
 from tickwire.llm.staging import new_name, stage
 from tickwire.llm.trigrams import ANY, condition, trigram_query, trigrams
 
@@ -85,12 +85,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = BASE_RULES + FOR
         F.coalesce(own, no_spans()).alias(rule.kind) for own, rule in zip(spans, rules)))).drop(found)
 
 
-def described(secrets: Column, kinds: Sequence[str]) -> Column:
+def described_secrets(secrets: Column, kinds: Sequence[str]) -> Column:
     """``kind:start:end`` of all spans of the given kinds, by start, then kind as listed."""
-    def placed(rank: int, kind: str) -> Column:
-        return F.transform(secrets[kind], lambda s: F.struct(
-            s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind).alias("kind")))
-
-    ranked = F.concat(*(placed(rank, kind) for rank, kind in enumerate(kinds)))
-    return F.array_join(F.transform(F.sort_array(ranked), lambda s: F.concat_ws(
-        ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return described(F.sort_array(F.concat(*(
+        named_spans(secrets[kind], kind, rank) for rank, kind in enumerate(kinds)))))
