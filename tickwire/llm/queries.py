@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.llm.decontaminate import find_leaks
+from tickwire.llm.line_dedup import find_repeated_lines, without_lines
 from tickwire.llm.packing import pack_documents
 from tickwire.llm.personal_data import BASE_KINDS, described_personal, find_personal_data
 from tickwire.llm.quality_rules import judge_documents
@@ -78,3 +79,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(F.size(found[kind]).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(described_personal(found, list(BASE_KINDS)), 256).alias("base_sha256"),
         described_personal(found).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the lines that repeat earlier ones, and how many those are."""
+    found = find_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("repeated").cast("long").alias("n_repeated"),
+                        without_lines(F.col("text"), F.col("repeated")).alias("text"))
