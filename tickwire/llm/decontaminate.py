@@ -12,7 +12,6 @@ pass over the documents each, so no task ever holds more than one block.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterable, Iterator
 from itertools import repeat
 
@@ -22,12 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.llm.staging import new_name
+from tickwire.llm.words import WORD, words
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
 
-# Digits, letters and everything beyond ASCII; applied to UTF-8 bytes with A-Z lower-cased.
-_WORD = re.compile(rb"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LEAK = ("n_words long, n_hit long, items array<string>, ranges array<int>, rest string")
 
@@ -46,15 +44,15 @@ class PassageIndex:
     def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int):
         self.vocabulary: dict[bytes, int] = {}
         self.names: list[str | None] = []
-        words: list[np.ndarray] = []
+        numbers: list[np.ndarray] = []
         starts: dict[int, list[np.ndarray]] = {}
         owners: dict[int, list[np.ndarray]] = {}
         at = 0
         for name, text in items:
-            found = _WORD.findall(text.lower())
+            found = words(text)
             if not found:
                 continue
-            words.append(np.fromiter(
+            numbers.append(np.fromiter(
                 (self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in found),
                 np.uint64, len(found)))
             length = min(window, len(found))
@@ -63,7 +61,7 @@ class PassageIndex:
             owners.setdefault(length, []).append(np.full(len(first), len(self.names)))
             self.names.append(name)
             at += len(found)
-        self.words = np.concatenate(words) if words else np.zeros(0, np.uint64)
+        self.words = np.concatenate(numbers) if numbers else np.zeros(0, np.uint64)
         self.windows = []
         for length in sorted(starts):
             first = np.concatenate(starts[length])
@@ -72,9 +70,9 @@ class PassageIndex:
             self.windows.append((length, hashes[order], first[order],
                                  np.concatenate(owners[length])[order]))
 
-    def hits(self, words: list[bytes]) -> Iterator[tuple[int, int, str | None]]:
+    def hits(self, text: list[bytes]) -> Iterator[tuple[int, int, str | None]]:
         """(first word, word after the last, item) of each window that occurs."""
-        ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.uint64, len(words))
+        ids = np.fromiter(map(self.vocabulary.get, text, repeat(0)), np.uint64, len(text))
         unknown = np.concatenate([[0], np.cumsum(ids == 0)])
         for length, hashes, first, owner in self.windows:
             starts = np.flatnonzero(unknown[length:] == unknown[:-length])
@@ -98,7 +96,7 @@ def _ranges(marked: np.ndarray) -> np.ndarray:
 
 def _without(text: bytes, ranges: np.ndarray) -> str:
     """The text without the given word ranges, each cut from its first to its last word."""
-    places = [m.span() for m in _WORD.finditer(text.lower())]
+    places = [m.span() for m in WORD.finditer(text.lower())]
     kept, at = [], 0
     for first, after in ranges.reshape(-1, 2):
         kept.append(text[at:places[first][0]])
@@ -113,17 +111,17 @@ def _scanner(spark, index: PassageIndex):
     def scan(texts: pd.Series, ranges: pd.Series, items: pd.Series) -> pd.DataFrame:
         passages, rows = shared.value, []
         for text, before, names in zip(texts, ranges, items):
-            words = _WORD.findall(text.lower()) if text else []
-            marked = np.zeros(len(words), bool)
+            own = words(text) if text else []
+            marked = np.zeros(len(own), bool)
             found = set() if names is None else set(names)
             for first, after in [] if before is None else np.reshape(before, (-1, 2)):
                 marked[first:after] = True
-            for first, after, name in passages.hits(words) if words else ():
+            for first, after, name in passages.hits(own) if own else ():
                 marked[first:after] = True
                 if name is not None:
                     found.add(name)
             cut = _ranges(marked)
-            rows.append((len(words), int(marked.sum()), sorted(found), cut,
+            rows.append((len(own), int(marked.sum()), sorted(found), cut,
                          _without(text, cut) if len(cut) else None))
         return pd.DataFrame(rows, columns=["n_words", "n_hit", "items", "ranges", "rest"])
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickwire.llm.decontaminate import find_leaks
 from tickwire.llm.line_dedup import find_repeated_lines, without_lines
+from tickwire.llm.near_dedup import group_near_copies
 from tickwire.llm.packing import pack_documents
 from tickwire.llm.personal_data import BASE_KINDS, described_personal, find_personal_data
 from tickwire.llm.quality_rules import judge_documents
@@ -86,3 +87,8 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     found = find_repeated_lines(read(spark, tables_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.size("repeated").cast("long").alias("n_repeated"),
                         without_lines(F.col("text"), F.col("repeated")).alias("text"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    return group_near_copies(read(spark, tables_dir, "documents").select("doc_id", "text"))
