@@ -13,6 +13,7 @@ from tickwire.llm.line_dedup import find_repeated_lines, without_lines
 from tickwire.llm.near_dedup import group_near_copies
 from tickwire.llm.packing import pack_documents
 from tickwire.llm.personal_data import BASE_KINDS, described_personal, find_personal_data
+from tickwire.llm.quality_classifier import score_quality
 from tickwire.llm.quality_rules import judge_documents
 from tickwire.llm.secret_scan import BASE_RULES, FORMAT_RULES, described_secrets, find_secrets
 from tickwire.llm.url_filter import UrlRule, judge_urls
@@ -92,3 +93,11 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the group of near copies that it belongs to."""
     return group_near_copies(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of every document; toxic ones count as bad."""
+    labels = read(spark, tables_dir, "labels").select("doc_id", F.when(
+        F.col("quality").isNotNull(), (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
+    return score_quality(read(spark, tables_dir, "documents"), labels).select(
+        "doc_id", "text_score", "page_score", "score", "kept")
