@@ -105,7 +105,8 @@ def _chain(seed: int, index: ShardIndex, free: np.ndarray, rest: Iterator[int])
     """The seed, its neighbours, then whatever is still unused."""
     yield seed
     yield from index.neighbours(seed, free)
-    yield from rest
+    for doc in rest:  # unlike "yield from", this leaves ``rest`` open when the window is full
+        yield doc
 
 
 def pack_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window: int = WINDOW,
