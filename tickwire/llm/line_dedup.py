@@ -1,10 +1,11 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or but for one character.
 
-Lines within one edit of each other are found through their deletion neighbourhood: every
-line gives the variants with one character left out, and lines that share a variant are
-compared. Only lines that can have a neighbour give variants. One edit leaves all but one
-block of a line as it is, so both lines share a hash of what surrounds that block; lines that
-share none are done, and the others give variants of the block in question alone.
+Lines within one edit of each other are found through their deletion neighbourhood: a line
+gives the variants with one character left out, and lines that share a variant are compared.
+Only lines that can have a neighbour give variants. One edit leaves one half of a line as it
+is, so lines that share no half with another are done. It also leaves all but one short block
+as it is, so of the others only those that share what surrounds a block go on, and they give
+variants of that block alone.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from tickwire.llm.expressions import let
 from tickwire.llm.staging import new_name, stage
 
 MIN_CHARS = 20
-BLOCK = 256
+BLOCK = 32
 MAX_BLOCKS = 64
 
 
@@ -31,6 +32,17 @@ def _line_id(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
+def _halves(line: Column) -> Column:
+    """Hashes of a line's halves; lines within one edit of each other have one in common.
+
+    An odd line has a longer first half too and an even one a shorter second half, to meet
+    neighbours that are a character longer or shorter.
+    """
+    half = (F.length(line) / 2).cast("int")
+    first, second = lambda n: F.xxhash64(F.lit(1), F.left(line, n)), lambda n: F.xxhash64(F.lit(2), F.right(line, n))
+    return F.array(first(half), second(half), F.when(F.length(line) % 2 == 1, first(half + 1)).otherwise(second(half - 1)))
+
+
 def _surroundings(line: Column) -> Column:
     """``key``, ``before`` and ``size`` for each block that the one edit may lie in.
 
@@ -42,7 +54,7 @@ def _surroundings(line: Column) -> Column:
     n = F.length(line)
 
     def blocks(m: Column) -> Column:
-        width = F.greatest(F.least(F.lit(BLOCK), F.ceil(m / 2)), F.ceil(m / MAX_BLOCKS)).cast("int")
+        width = F.greatest(F.lit(BLOCK), F.ceil(m / MAX_BLOCKS)).cast("int")
         return let(width, lambda w: F.transform(F.sequence(F.lit(0), F.ceil(m / w).cast("int") - 1), lambda j: let(
             F.greatest(F.lit(0), m - w * (j + 1)), lambda after: F.struct(
                 F.xxhash64(m, j, F.substring(line, F.lit(1), w * j), F.right(line, after)).alias("key"),
@@ -72,14 +84,19 @@ def _variants(line: Column, place: Column) -> Column:
     return let(F.substring(line, place["before"] + 1, place["size"]), of)
 
 
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that different lines have."""
+    hashed = rows.select(key, F.xxhash64("line").alias("hash"))
+    return stage(hashed.groupBy(key).agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+                 .where("low != high").select(key), "shared-by-lines")
+
+
 def _near_repeats(lines: DataFrame, firsts: DataFrame) -> DataFrame:
     """``id`` of each distinct line that is one edit away from a line that occurs earlier."""
-    placed = lines.select("line", F.explode(_surroundings(F.col("line"))).alias("place"))
-    shared = stage(placed.select(F.col("place.key").alias("key"), F.xxhash64("line").alias("hash"))
-                   .groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
-                   .where("low != high").select("key"), "shared-surroundings")
-    suspects = stage(placed.withColumn("key", F.col("place.key")).join(shared, "key", "left_semi")
-                     .dropDuplicates(["key", "line", "place"]).withColumn("id", _line_id(F.col("line")))
+    halves = lines.select("line", F.explode(_halves(F.col("line"))).alias("half"))
+    suspects = stage(halves.join(_shared(halves, "half"), "half", "left_semi").select("line").distinct(), "lines-with-shared-halves")
+    placed = suspects.select("line", F.explode(_surroundings(F.col("line"))).alias("place")).withColumn("key", F.col("place.key"))
+    suspects = stage(placed.join(_shared(placed, "key"), "key", "left_semi").withColumn("id", _line_id(F.col("line")))
                      .join(firsts.select("id", "first"), "id"), "lines-with-shared-surroundings")
     variants = suspects.select("id", "first", "key", F.col("place.shorter").alias("shorter"), F.explode(
         _variants(F.col("line"), F.col("place"))).alias("variant")).select("*", "variant.*").drop("variant")
