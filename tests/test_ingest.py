@@ -113,7 +113,7 @@ def test_append_creates_then_appends_and_refuses_other_schemas(spark, scratch):
 def test_upsert_replaces_every_version_and_is_idempotent(spark, scratch, odd_dir):
     table = f"{scratch}/bars"
     existing = inputs.read(spark, odd_dir, "daily_bars").select(*bf.FIELDS)
-    existing.write.partitionBy("date").parquet(table)
+    ingest.append_bars(spark, existing, table)
     latest = bar_reports.latest_bars_job(spark, odd_dir).select(*bf.FIELDS)
     ingest.upsert_bars(spark, latest, table)
     first = norm_rows(read_table(spark, table, BAR_SCHEMA).collect())

@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,14 +26,20 @@ from tickwire.functions import bar_message_value
 from tickwire.operators.status import classify_messages
 from tickwire.operators.validate import fail_on, kept_bars, quarantined
 from tickwire.plans import inputs
+from tickwire.plans.bar_reports import latest_bars
 from tickwire.schemas import (BAD_DATE, BAD_JSON, BAD_NUMBER, BAD_UTF8, BAR_FIELDS,
                               BAR_SCHEMA, MISSING_FIELD, NULL_PAYLOAD, OK, PRICE_FIELDS,
                               QUARANTINE_SCHEMA)
 from tickwire.session import run_folder
+from tickwire.sources import storage
 from tickwire.sources.tables import append_table, merge_by_key, read_table
 from tickwire.sources.topic import read_topic, write_topic
 
 
+# Every writer of a bar table lays it out by day.
+BAR_PARTITION = ("date",)
+
+
 @dataclass(frozen=True)
 class IngestRules:
     require_fields: bool
@@ -66,9 +71,9 @@ def ingest(spark: SparkSession, messages: DataFrame, bar_table: str, quarantine_
            mode: str = "tolerant", fmt: str = "parquet") -> None:
     """Append the messages' bars to ``bar_table`` and rejects to ``quarantine_table``.
 
-    Both tables are created on first use. Messages are decoded once: the classified
-    rows are kept on executor disk (payload bytes only for rejected rows) while both
-    tables are written from them; a lost block is recomputed from the messages.
+    Both tables are created on first use. Messages are decoded once, into a staging
+    table in the shared folder (payload bytes only for rejected rows); both tables are
+    written from there. A fatal record fails the staging, before either table is touched.
     """
     rules = RULES[mode]
     classified = fail_on(classify_messages(messages, rules.require_fields), rules.fatal,
@@ -76,13 +81,16 @@ def ingest(spark: SparkSession, messages: DataFrame, bar_table: str, quarantine_
     slim = classified.select(
         "topic", "partition", "offset", "status", *BAR_FIELDS,
         F.when(F.col("status") != F.lit(OK), F.col("value")).alias("value"),
-    ).persist(StorageLevel.DISK_ONLY)
+    )
+    staging = run_folder(spark, "ingest-staging")
     try:
-        append_table(spark, kept_bars(slim), bar_table, BAR_SCHEMA, fmt)
+        slim.write.parquet(staging)
+        slim = spark.read.schema(slim.schema).parquet(staging)
+        append_bars(spark, kept_bars(slim), bar_table, fmt)
         append_table(spark, quarantined(slim, rules.quarantine), quarantine_table,
                      QUARANTINE_SCHEMA, fmt)
     finally:
-        slim.unpersist()
+        storage.drop_run_folder(spark, staging)
 
 
 def _ingest_job(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
@@ -117,7 +125,15 @@ def ingest_folder(spark: SparkSession, topic_folder: str, bar_table: str,
 
 def append_bars(spark: SparkSession, batch: DataFrame, bar_table: str, fmt: str = "parquet") -> None:
     """Append bars as they are: nothing merged, updated or removed; wrong schema refused."""
-    append_table(spark, batch, bar_table, BAR_SCHEMA, fmt)
+    append_table(spark, batch, bar_table, BAR_SCHEMA, fmt, BAR_PARTITION)
+
+
+def bars_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new bar table from the stored bars, then the stored topic's valid bars appended."""
+    table = f"{run_folder(spark, 'bars-append')}/daily_bars"
+    append_bars(spark, inputs.read(spark, tables_dir, "daily_bars"), table)
+    append_bars(spark, ingest_frames(inputs.topic_messages(spark, tables_dir))[0], table)
+    return read_table(spark, table, BAR_SCHEMA)
 
 
 def upsert_bars(spark: SparkSession, latest: DataFrame, bar_table: str, fmt: str = "parquet") -> None:
@@ -128,7 +144,15 @@ def upsert_bars(spark: SparkSession, latest: DataFrame, bar_table: str, fmt: str
     twice with the same input leaves the table as after the first run.
     """
     merge_by_key(spark, latest.select(*BAR_FIELDS), bar_table, BAR_SCHEMA, ["symbol", "date"],
-                 partition_column="date", fmt=fmt)
+                 partition_column=BAR_PARTITION[0], fmt=fmt)
+
+
+def bars_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new bar table from the stored bars, then the topic's newest bars merged into it."""
+    table = f"{run_folder(spark, 'bars-upsert')}/daily_bars"
+    append_bars(spark, inputs.read(spark, tables_dir, "daily_bars"), table)
+    upsert_bars(spark, latest_bars(inputs.classified_messages(spark, tables_dir)), table)
+    return read_table(spark, table, BAR_SCHEMA)
 
 
 # -- encode_bars --------------------------------------------------------------------

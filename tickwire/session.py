@@ -22,6 +22,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Checkpoint files go with the DataFrame that they belong to.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -33,6 +33,25 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + "/_spark_metadata"))
 
 
+def entries(spark: SparkSession, path: str) -> dict[str, bool]:
+    """Names in a folder, each with whether it is a folder; none if there is no such folder."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return {}
+    return {status.getPath().getName(): status.isDirectory() for status in fs.listStatus(hpath)}
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and fs.getFileStatus(hpath).isDirectory()
+
+
+def drop_run_folder(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the calling job made for itself in this run."""
+    fs, hpath = _fs_path(spark, path)
+    fs.delete(hpath, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, hpath = _fs_path(spark, path)
     if not fs.exists(hpath):
@@ -51,10 +70,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file; refuses to replace an existing one."""
+def write_text(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Create a small text file; refuses to replace an existing one unless told to."""
     fs, hpath = _fs_path(spark, path)
-    out = fs.create(hpath, False)
+    out = fs.create(hpath, replace)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

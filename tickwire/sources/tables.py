@@ -1,8 +1,10 @@
 """Bar and side tables: create on first use, append, and merge by key.
 
-Tables are folders of files in a Spark file format (Parquet by default), addressed by
-path. An append checks the batch against the table's columns and types before it
-writes anything, because a plain append by path would accept any schema.
+A table is a folder of files in a Spark file format (Parquet by default), or a table of
+the session's catalog when it is addressed by a name without a slash. Every writer of a
+table must use one layout: bar tables are partitioned by date, side tables are not. An
+append checks layout, columns and types before it writes anything, because Spark itself
+would accept any of them and lose rows later.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickwire.session import shared_root
+from tickwire.session import run_folder
 from tickwire.sources import storage
 
 
@@ -21,19 +23,51 @@ class SchemaMismatchError(ValueError):
     """A batch does not have the table's columns and types."""
 
 
+class TableLayoutError(ValueError):
+    """A table folder has another layout than its writers must use."""
+
+
 def _shape(schema: StructType) -> dict[str, str]:
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
+def is_named(table: str) -> bool:
+    """True for a catalog table's name, false for a path."""
+    return "/" not in table
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return storage.has_data_files(spark, path)
+    return spark.catalog.tableExists(path) if is_named(path) else storage.has_data_files(spark, path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType,
                fmt: str = "parquet") -> DataFrame:
-    """Read a table with its declared schema, columns in schema order."""
-    return (spark.read.schema(schema).format(fmt).load(path)
-            .select(*[f.name for f in schema.fields]))
+    """Read a table with its declared schema, columns in schema order.
+
+    A table that nothing has been written to yet is an empty one.
+    """
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    rows = spark.table(path) if is_named(path) else spark.read.schema(schema).format(fmt).load(path)
+    return rows.select(*[f.name for f in schema.fields])
+
+
+def check_layout(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Refuse a folder that another kind of writer laid out.
+
+    A partitioned table must have nothing but partition folders, any other none; and the
+    files of a stream's own table count only if its log lists them, so batch rows added
+    there would never be read.
+    """
+    names = storage.entries(spark, path)
+    if "_spark_metadata" in names:
+        raise TableLayoutError(f"table at {path} is written by a stream; nothing was written")
+    wanted = partition_by[0] if partition_by else None
+    for name in names:
+        column = name.split("=")[0] if "=" in name else None
+        if not name.startswith((".", "_")) and column != wanted:
+            raise TableLayoutError(f"table at {path} is partitioned by {column}, not by {wanted}; "
+                                   "nothing was written")
 
 
 def check_schema(batch: DataFrame, schema: StructType, what: str = "table") -> None:
@@ -48,18 +82,31 @@ def append_table(spark: SparkSession, batch: DataFrame, path: str, schema: Struc
     """Append a batch, creating the table with ``schema`` when it is absent.
 
     Rows are only ever added: nothing is merged, updated or removed. A batch whose
-    columns or types differ from the table is refused before anything is written.
+    columns or types differ from the table, or a table of another layout, is refused
+    before anything is written. Rows are gathered by partition value, and large values
+    split over several files, so an append adds few files to each partition.
     """
     check_schema(batch, schema)
     if table_exists(spark, path):
-        existing = spark.read.format(fmt).load(path).schema
-        if _shape(existing) != _shape(schema):
+        existing = (spark.table(path) if is_named(path) else spark.read.format(fmt).load(path)).schema
+        # A partition column's type is read off its folder names, so only its name counts.
+        own = {**_shape(existing), **{c: _shape(schema)[c] for c in partition_by if c in existing.names}}
+        if own != _shape(schema):
             raise SchemaMismatchError(
                 f"table at {path} has columns {_shape(existing)}, expected {_shape(schema)}")
-    writer = batch.select(*[f.name for f in schema.fields]).write.mode("append").format(fmt)
+    if not is_named(path):
+        check_layout(spark, path, partition_by)
+    _writer(batch, schema, fmt, partition_by, "append", path)
+
+
+def _writer(rows: DataFrame, schema: StructType, fmt: str, partition_by: Sequence[str], mode: str, path: str) -> None:
+    rows = rows.select(*[f.name for f in schema.fields])
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.mode(mode).format(fmt).option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer.saveAsTable(path) if is_named(path) else writer.save(path)
 
 
 def _touched_values(updates: DataFrame, column: str) -> list:
@@ -70,7 +117,7 @@ def _touched_values(updates: DataFrame, column: str) -> list:
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: StructType,
                  keys: Sequence[str], partition_column: str = "date",
                  order: Sequence[str] | None = None, fmt: str = "parquet") -> None:
-    """Merge ``updates`` into a table partitioned by ``partition_column``.
+    """Merge ``updates`` into a table folder partitioned by ``partition_column``.
 
     Without ``order`` every table row whose key is in ``updates`` is replaced by the
     update row (all repeats of it). With ``order`` the row that sorts last by those
@@ -78,29 +125,33 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: Str
     replayed update a no-op. Rows with other keys, including NULL keys, are kept.
 
     Only the partitions the update touches are read and rewritten (dynamic partition
-    overwrite); the merged rows are checkpointed first so the rewrite never reads the
-    files it replaces. ``updates`` must hold one row per key.
+    overwrite). Updates and merged rows are first written to a staging folder, so both
+    are computed once and the rewrite never reads the files it replaces. ``updates``
+    must hold one row per key.
     """
     check_schema(updates, schema, "update")
+    check_layout(spark, path, [partition_column])
+    staging = run_folder(spark, "merge")
     columns = [f.name for f in schema.fields]
-    shared_root(spark)
-    if not table_exists(spark, path):
-        (updates.select(*columns).repartition(partition_column).write.mode("overwrite")
-         .format(fmt).partitionBy(partition_column).save(path))
-        return
-    touched = _touched_values(updates, partition_column)
-    if not touched:
-        return
-    current = read_table(spark, path, schema, fmt).where(F.col(partition_column).isin(touched))
-    if order is None:
-        kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
-        merged = kept.select(*columns).unionByName(updates.select(*columns))
-    else:
-        both = current.select(*columns).unionByName(updates.select(*columns))
-        winner = F.max_by(F.struct(*columns), F.struct(*order))
-        merged = both.groupBy(*keys).agg(winner.alias("_row")).select("_row.*")
-    merged = merged.checkpoint(eager=True)
-    # One task per day: each rewritten day gets one file.
-    (merged.select(*columns).repartition(partition_column).write.mode("overwrite").format(fmt)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).save(path))
+    try:
+        updates.select(*columns).write.parquet(f"{staging}/updates")
+        updates = spark.read.schema(schema).parquet(f"{staging}/updates")
+        if not table_exists(spark, path):
+            _writer(updates, schema, fmt, [partition_column], "append", path)
+            return
+        touched = _touched_values(updates, partition_column)
+        if not touched:
+            return
+        current = read_table(spark, path, schema, fmt).where(F.col(partition_column).isin(touched))
+        if order is None:
+            kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
+            merged = kept.select(*columns).unionByName(updates.select(*columns))
+        else:
+            both = current.select(*columns).unionByName(updates.select(*columns))
+            winner = F.max_by(F.struct(*columns), F.struct(*order))
+            merged = both.groupBy(*keys).agg(winner.alias("_row")).select("_row.*")
+        merged.write.parquet(f"{staging}/merged")
+        _writer(spark.read.schema(schema).parquet(f"{staging}/merged"), schema, fmt, [partition_column],
+                "overwrite", path)
+    finally:
+        storage.drop_run_folder(spark, staging)
