@@ -21,49 +21,42 @@ MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
 def read_topic(spark: SparkSession, path: str, *, file_glob: str | None = None,
                fmt: str = "parquet", options: Mapping[str, str] | None = None,
-               topics: str | None = None, min_partitions: int | None = None) -> DataFrame:
-    """Read a whole topic in batch, earliest to latest, with the message schema.
+               topics: str | None = None) -> DataFrame:
+    """Read a topic in batch, with the message schema.
 
     ``path`` is a topic folder (or one file) for file formats. For ``fmt="kafka"``,
     ``topics`` is the comma-separated subscription and ``options`` carries the
-    connection settings; the read spans earliest to latest offsets.
-
-    ``min_partitions`` plays the part of the Kafka source option of that name: a
-    folder scan that yields fewer splits (one large file, say) is spread over that
-    many tasks so decoding runs in parallel. A scan with enough splits is untouched.
+    connection settings. The read spans earliest to latest offsets unless the options
+    say otherwise: see :func:`starting_offsets_json` for a start at given positions.
     """
     if fmt == "kafka":
-        reader = (spark.read.format("kafka").options(**(options or {}))
-                  .option("subscribe", topics)
-                  .option("startingOffsets", "earliest")
-                  .option("endingOffsets", "latest"))
-        if min_partitions:
-            reader = reader.option("minPartitions", str(min_partitions))
-        return reader.load().select(*MESSAGE_COLUMNS)
+        span = {"startingOffsets": "earliest", "endingOffsets": "latest"}
+        return (spark.read.format("kafka").options(**(span | _broker_options(topics, options)))
+                .load().select(*MESSAGE_COLUMNS))
     reader = spark.read.schema(MESSAGE_SCHEMA).options(**(options or {}))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    messages = reader.format(fmt).load(path).select(*MESSAGE_COLUMNS)
-    if min_partitions and messages.rdd.getNumPartitions() < min_partitions:
-        messages = messages.repartition(min_partitions)
-    return messages
+    return reader.format(fmt).load(path).select(*MESSAGE_COLUMNS)
+
+
+def _broker_options(topics: str | None, options: Mapping[str, str] | None) -> dict[str, str]:
+    return ({"subscribe": topics} if topics else {}) | dict(options or {})
 
 
 def read_topic_stream(spark: SparkSession, path: str, *, file_glob: str | None = None,
                       fmt: str = "parquet", max_files_per_trigger: int | None = None,
                       options: Mapping[str, str] | None = None,
-                      topics: str | None = None,
-                      starting_offsets: str = "earliest") -> DataFrame:
+                      topics: str | None = None) -> DataFrame:
     """Read a topic as a stream, from the earliest message unless told otherwise.
 
     A topic folder is read file by file in the order files arrived; each file is
-    taken once per checkpoint. ``max_files_per_trigger`` bounds a micro-batch.
+    taken once per checkpoint. ``max_files_per_trigger`` bounds a micro-batch. For
+    ``fmt="kafka"`` the options may set ``startingOffsets``; a restart ignores it.
     """
     if fmt == "kafka":
-        reader = (spark.readStream.format("kafka").options(**(options or {}))
-                  .option("subscribe", topics)
-                  .option("startingOffsets", starting_offsets))
-        return reader.load().select(*MESSAGE_COLUMNS)
+        start = {"startingOffsets": "earliest"}
+        return (spark.readStream.format("kafka").options(**(start | _broker_options(topics, options)))
+                .load().select(*MESSAGE_COLUMNS))
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {}))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

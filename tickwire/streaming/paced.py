@@ -10,7 +10,9 @@ one finished. Pacing is off by default: without an interval releases follow at o
 
 from __future__ import annotations
 
+import hashlib
 import time
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from pyspark.sql import functions as F
 from tickwire.plans import inputs
 from tickwire.plans.publish import DAILY_TOPIC, PublishParams, lookback_history, record_messages
 from tickwire.session import run_folder
-from tickwire.sources.topic import message_frame, read_topic
-from tickwire.streaming.sinks import start_batches
+from tickwire.sources import storage
+from tickwire.sources.topic import message_frame, read_topic, write_topic
 
 STAGED_SCHEMA = "key binary, value binary, symbol string"
 DEFAULT_INTERVAL_SECONDS = 300
@@ -32,33 +34,45 @@ def stage_by_symbol(records: DataFrame, staging: str) -> None:
 
 
 def release_paced(spark: SparkSession, staging: str, topic_folder: str, checkpoint: str,
-                  topic: str = DAILY_TOPIC, interval_seconds: float | None = None) -> list[dict]:
+                  topic: str = DAILY_TOPIC, interval_seconds: float | None = None,
+                  fmt: str = "parquet", options: Mapping[str, str] | None = None) -> list[dict]:
     """Append the staged files to the topic, one file (one symbol) per micro-batch.
 
-    Each micro-batch is written to its own folder under the topic folder, replacing
-    that folder if the batch is retried, so a release lands once. Before writing,
-    the handler waits until ``interval_seconds`` have passed since the previous
-    release finished. Returns one entry per release: batch id, messages and the time
-    the release finished.
+    In a topic folder each micro-batch has a folder of its own, named after this
+    publisher's checkpoint, which is replaced if the batch is retried, so a release
+    lands once. For ``fmt="kafka"`` the messages go to the broker that ``options`` name,
+    where a retried release may land twice.
+
+    Before writing, the handler waits until ``interval_seconds`` have passed since the
+    previous release finished. That time is kept next to the checkpoint, so a restart
+    waits too. Returns one entry per release: batch id, messages and finishing time.
     """
     releases: list[dict] = []
+    last_release = f"{checkpoint.rstrip('/')}/tickwire-last-release"
+    publisher = hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
 
     def release(batch: DataFrame, batch_id: int) -> None:
-        if interval_seconds and releases:
-            wait = releases[-1]["_finished"] + interval_seconds - time.monotonic()
-            if wait > 0:
-                time.sleep(wait)
-        folder = f"{topic_folder}/release={batch_id:06d}"
-        message_frame(batch.select("key", "value"), topic).write.mode("overwrite").parquet(folder)
-        rows = spark.read.parquet(folder).count()
-        if rows:
-            releases.append({"batch_id": batch_id, "messages": rows,
-                             "released_at": time.time(), "_finished": time.monotonic()})
+        before = storage.read_text(spark, last_release)
+        if interval_seconds and before:
+            time.sleep(max(0.0, float(before) + interval_seconds - time.time()))
+        messages = batch.select("key", "value")
+        rows = messages.count()
+        if not rows:
+            return
+        if fmt == "kafka":
+            write_topic(messages, "", topic, fmt=fmt, options=options)
+        else:
+            folder = f"{topic_folder}/release={publisher}-{batch_id:06d}"
+            message_frame(messages, topic).write.mode("overwrite").format(fmt).save(folder)
+        finished = time.time()
+        storage.write_text(spark, last_release, repr(finished), replace=True)
+        releases.append({"batch_id": batch_id, "messages": rows, "released_at": finished})
 
     stream = (spark.readStream.schema(STAGED_SCHEMA).option("maxFilesPerTrigger", "1")
               .parquet(staging))
-    start_batches(spark, stream, topic_folder, checkpoint, release).awaitTermination()
-    return [{k: v for k, v in r.items() if not k.startswith("_")} for r in releases]
+    (stream.writeStream.foreachBatch(release).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    return releases
 
 
 def publish_history_paced(spark: SparkSession, history: DataFrame, members: DataFrame,
