@@ -88,7 +88,8 @@ def is_number(field: Column) -> Column:
 
 def message_date(field: Column) -> Column:
     """A message's date field as a DATE; NULL when it is not a real yyyy-M-d day."""
-    return F.try_to_date(variant_string(field), MESSAGE_DATE_FORMAT)
+    text = variant_string(field)
+    return F.when(text.rlike(r"^\d{4}-"), F.try_to_date(text, MESSAGE_DATE_FORMAT))
 
 
 def vendor_day(text: Column) -> Column:

@@ -1,9 +1,9 @@
 """DataFrame-to-DataFrame steps shared by the jobs."""
 
-from tickwire.operators.keyed import bounded_broadcast, latest_per_key
+from tickwire.operators.keyed import latest_per_key
 from tickwire.operators.sequence import with_previous
 from tickwire.operators.status import classify_messages, ok_bars
 from tickwire.operators.validate import fail_on, kept_bars, quarantined
 
-__all__ = ["bounded_broadcast", "classify_messages", "fail_on", "kept_bars",
+__all__ = ["classify_messages", "fail_on", "kept_bars",
            "latest_per_key", "ok_bars", "quarantined", "with_previous"]

@@ -1,4 +1,4 @@
-"""Keep one row per key, and guarded broadcasts of small sides."""
+"""Keep one row per key."""
 
 from __future__ import annotations
 
@@ -7,30 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a side that may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row whose ``order`` columns sort last.
 
-    A hash aggregate with ``max_by``: partial aggregation runs before the shuffle, so a
-    key with many copies sends one row per map task, not all of its copies.
+    An aggregate with ``max_by``: partial aggregation runs before the shuffle, so a key
+    with many copies sends one row per map task, not all of its copies. Spark sorts by
+    key for it, as the winning row cannot sit in a hash table, so ``columns`` should
+    leave out long values.
     """
     columns = list(columns or [c for c in df.columns if c not in keys])
     winner = F.max_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order))
     return (df.groupBy(*keys).agg(winner.alias("_winner"))
             .select(*keys, *[F.col(f"_winner.{c}").alias(c) for c in columns]))
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
-
-    The count runs as its own small job. Beyond the bound the side is returned
-    unmarked and Spark plans a shuffle join (adaptive execution may still broadcast
-    it when runtime statistics show it is small).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

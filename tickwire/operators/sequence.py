@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Offsets per bucket; about a million messages per window task.
@@ -21,15 +21,18 @@ DEFAULT_BUCKET_SIZE = 1 << 20
 def with_previous(messages: DataFrame, carry: Sequence[str],
                   bucket_size: int = DEFAULT_BUCKET_SIZE,
                   group: Sequence[str] = ("topic", "partition"),
-                  order: str = "offset") -> DataFrame:
+                  order: str = "offset", bucket: Column | None = None) -> DataFrame:
     """Add ``previous_<order>`` and ``previous_<c>`` for each ``c`` in ``carry``.
 
     The previous row of a row is the one in the same ``group`` with the greatest
-    smaller ``order`` value; the first row of a group gets NULLs.
+    smaller ``order`` value; the first row of a group gets NULLs. ``bucket`` cuts an
+    ``order`` that is not a number; it must rise with it.
     """
     group = list(group)
     prev_cols = [order, *carry]
-    bucketed = messages.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
+    if bucket is None:
+        bucket = F.floor(F.col(order) / F.lit(bucket_size))
+    bucketed = messages.withColumn("_bucket", bucket)
 
     in_bucket = Window.partitionBy(*group, "_bucket").orderBy(order)
     local = bucketed.select(

@@ -44,6 +44,8 @@ def classify_messages(messages: DataFrame, require_fields: bool = True) -> DataF
     The input keeps all its columns. Bar columns hold typed values for ``ok`` rows
     (JSON null gives NULL) and NULL for every other status.
     """
+    # A name given twice inside a nested object is no reason to call the JSON broken.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col("value")
     parsed = messages.select("*", codec.payload_text(value).alias(_TEXT)).select(
         "*", codec.parse_object(F.col(_TEXT)).alias(_PARSED))

@@ -72,19 +72,27 @@ def universe_symbols(members: DataFrame, universe: str, day: dt.date | str) -> D
     return members_on(members, day, universe).select("symbol").distinct()
 
 
-def lookback_records(current: DataFrame, symbols: DataFrame, as_of: dt.date | str,
+def records_of(history: DataFrame, symbols: DataFrame, series: str) -> DataFrame:
+    """Current records of the given symbols and series.
+
+    The symbols are chosen before the newest record of each day is: only their history
+    is sorted and shuffled. The list is a semi join, one row per member.
+    """
+    chosen = history.where(F.col("CH_SERIES") == F.lit(series)).join(
+        symbols.select(F.col("symbol").alias("CH_SYMBOL")), "CH_SYMBOL", "left_semi")
+    return current_vendor_records(chosen)
+
+
+def lookback_records(history: DataFrame, symbols: DataFrame, as_of: dt.date | str,
                      lookback_days: int, series: str) -> DataFrame:
     """Current records of the given symbols and series within the lookback.
 
     The window runs from ``as_of`` minus ``lookback_days`` to ``as_of``, both days
-    included. The symbol list is a semi join: it is one row per member.
+    included.
     """
     end = _as_date(as_of)
-    start = F.date_sub(end, lookback_days)
-    window = current.where((F.col("CH_SERIES") == F.lit(series))
-                           & F.col("day").between(start, end))
-    return window.join(symbols.withColumnRenamed("symbol", "CH_SYMBOL"), "CH_SYMBOL",
-                       "left_semi")
+    return records_of(history, symbols, series).where(
+        F.col("day").between(F.date_sub(end, lookback_days), end))
 
 
 def request_days(requests: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwire.functions import weekdays_between
-from tickwire.operators.keyed import bounded_broadcast, latest_per_key
+from tickwire.operators.keyed import latest_per_key
 from tickwire.operators.status import ok_bars
 from tickwire.operators import vendor
 from tickwire.plans import inputs
@@ -75,9 +75,8 @@ def bar_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bars_after_delisting(latest: DataFrame, listings: DataFrame) -> DataFrame:
     """Bars dated on or after the delisting day of a listing with the same symbol."""
-    delisted = bounded_broadcast(
-        listings.where(F.col("delisted_on").isNotNull())
-        .select("symbol", "listing_id", "delisted_on"))
+    delisted = (listings.where(F.col("delisted_on").isNotNull())
+                .select("symbol", "listing_id", "delisted_on"))
     return (latest.join(delisted, "symbol")
             .where(F.col("date") >= F.col("delisted_on"))
             .select("symbol", "date", "listing_id", "delisted_on", "close"))
@@ -96,8 +95,7 @@ def universe_bars_as_of(latest: DataFrame, members: DataFrame) -> DataFrame:
     Membership is effective-dated; overlapping or repeated membership rows give one
     row per (universe, symbol, date).
     """
-    spans = bounded_broadcast(members.select("universe", "symbol", "added_on", "removed_on")
-                              .distinct())
+    spans = members.select("universe", "symbol", "added_on", "removed_on").distinct()
     on_day = (F.col("added_on") <= F.col("date")) & (
         F.col("removed_on").isNull() | (F.col("date") < F.col("removed_on")))
     return (latest.select("symbol", "date", "close").join(spans, "symbol").where(on_day)
@@ -163,7 +161,7 @@ def daily_bars_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- topic_vs_vendor ----------------------------------------------------------------
 
-def topic_vs_vendor(latest: DataFrame, current_vendor: DataFrame, members: DataFrame,
+def topic_vs_vendor(latest: DataFrame, history: DataFrame, members: DataFrame,
                     universe: str = "TOP30", as_of: dt.date = dt.date(2024, 12, 31),
                     lookback_days: int = 65, series: str = "EQ") -> DataFrame:
     """Reconcile the topic with the vendor for universe members within the lookback.
@@ -171,10 +169,10 @@ def topic_vs_vendor(latest: DataFrame, current_vendor: DataFrame, members: DataF
     One row per (symbol, date) present on either side. ``same`` compares the five
     prices (NULL equals NULL, NaN equals NaN) where both sides have the bar.
     """
-    symbols = bounded_broadcast(vendor.universe_symbols(members, universe, as_of))
+    symbols = vendor.universe_symbols(members, universe, as_of)
     end = F.to_date(F.lit(str(as_of)))
     in_window = F.col("date").between(F.date_sub(end, lookback_days), end)
-    vend = (vendor.lookback_records(current_vendor, symbols, as_of, lookback_days, series)
+    vend = (vendor.lookback_records(history, symbols, as_of, lookback_days, series)
             .select(F.col("CH_SYMBOL").alias("symbol"), F.col("day").alias("date"),
                     *[F.col(c).alias(f"v_{p}") for p, c in vendor.VENDOR_PRICE_COLUMNS.items()]))
     topic = (latest.where(in_window).join(symbols, "symbol", "left_semi")
@@ -193,5 +191,5 @@ def topic_vs_vendor(latest: DataFrame, current_vendor: DataFrame, members: DataF
 
 def topic_vs_vendor_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topic_vs_vendor(latest_bars_job(spark, tables_dir),
-                           vendor.current_vendor_records(inputs.vendor_history(spark, tables_dir)),
+                           inputs.vendor_history(spark, tables_dir),
                            inputs.read(spark, tables_dir, "universe_members"))

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.operators.keyed import bounded_broadcast, latest_per_key
+from tickwire.operators.keyed import latest_per_key
+from tickwire.operators.sequence import with_previous
 from tickwire.plans import inputs
 from tickwire.plans.topic_reports import PARTITION, read_from_positions
+from tickwire.sources.topic import read_topic, starting_offsets_json
 
 GROUP_PARTITION = ["group_id", "topic", "partition"]
 
@@ -30,8 +34,7 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     current = commits_in_force(commits)
     ends = messages.groupBy(*PARTITION).agg((F.max("offset") + 1).alias("end_offset"))
     unread = (messages.select(*PARTITION, "offset")
-              .join(bounded_broadcast(current.select(*GROUP_PARTITION, "committed_offset")),
-                    PARTITION)
+              .join(current.select(*GROUP_PARTITION, "committed_offset"), PARTITION)
               .where(F.col("offset") >= F.col("committed_offset"))
               .groupBy(*GROUP_PARTITION).agg(F.count(F.lit(1)).alias("lag")))
     return (current.join(ends, PARTITION, "left")
@@ -51,12 +54,14 @@ def commit_rewinds(commits: DataFrame) -> DataFrame:
     """Commits whose offset is below that of the commit just before them.
 
     Commits are ordered by time, then offset, within each group and partition;
-    identical commit rows count once. The commit log is small next to the topic, and
-    one group's partition holds one row per commit.
+    identical commit rows count once. A group that commits often has a long log in each
+    partition, so the log is sorted month by month.
     """
     distinct = commits.select(*GROUP_PARTITION, "committed_at", "committed_offset").distinct()
-    w = Window.partitionBy(*GROUP_PARTITION).orderBy("committed_at", "committed_offset")
-    return (distinct.withColumn("previous_offset", F.lag("committed_offset").over(w))
+    placed = distinct.withColumn("place", F.struct("committed_at", "committed_offset"))
+    return (with_previous(placed, [], group=GROUP_PARTITION, order="place",
+                          bucket=F.date_trunc("month", "committed_at"))
+            .withColumn("previous_offset", F.col("previous_place.committed_offset"))
             .where(F.col("committed_offset") < F.col("previous_offset"))
             .select(*GROUP_PARTITION, "committed_at", "committed_offset", "previous_offset",
                     (F.col("previous_offset") - F.col("committed_offset")).alias("rewound")))
@@ -85,12 +90,25 @@ def resume_from_commits(commits: DataFrame, messages: DataFrame,
                         group_id: str = "bars-ingest") -> DataFrame:
     """The messages a group reads when it restarts from its committed positions.
 
-    For a Kafka topic the same positions feed ``startingOffsets`` (see
-    :func:`tickwire.sources.topic.starting_offsets_json`).
+    For a live topic see :func:`resume_from_broker`.
     """
     return read_from_positions(messages, resume_positions(commits, messages, group_id))
 
 
+def resume_from_broker(spark: SparkSession, commits: DataFrame, partitions: DataFrame, topics: str,
+                       options: Mapping[str, str], group_id: str = "bars-ingest") -> DataFrame:
+    """The same read from a Kafka topic: the committed positions are its starting offsets.
+
+    ``partitions`` lists the subscription's (topic, partition) rows, as the broker wants
+    a start for each; those without a commit start at the earliest message.
+    """
+    group = commits_in_force(commits.where(F.col("group_id") == F.lit(group_id)))
+    starts = partitions.join(group, PARTITION, "left").select(
+        *PARTITION, F.col("committed_offset").alias("start_offset"))
+    return read_topic(spark, "", fmt="kafka", topics=topics,
+                      options={**options, "startingOffsets": starting_offsets_json(starts)})
+
+
 def resume_from_commits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_from_commits(inputs.read(spark, tables_dir, "consumer_commits"),
                                inputs.topic_messages(spark, tables_dir))

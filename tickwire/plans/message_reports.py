@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tickwire.functions import bar_key, utc_day
 from tickwire.operators.status import ok_bars
 from tickwire.plans import inputs
-from tickwire.schemas import OK, PRICE_FIELDS
-from tickwire.session import shared_root
+from tickwire.schemas import OK, PRICE_FIELDS, QUARANTINE_SCHEMA
+from tickwire.session import run_folder, shared_root
+from tickwire.sources.tables import append_table, read_table
 
 MESSAGE_ID = ["topic", "partition", "offset"]
 
@@ -38,7 +39,11 @@ def quarantine_records(classified: DataFrame) -> DataFrame:
 
 
 def quarantine_records_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quarantine_records(inputs.classified_messages(spark, tables_dir))
+    """Append the stored topic's rejected messages to a new quarantine table."""
+    table = f"{run_folder(spark, 'quarantine')}/messages"
+    append_table(spark, quarantine_records(inputs.classified_messages(spark, tables_dir)), table,
+                 QUARANTINE_SCHEMA)
+    return read_table(spark, table, QUARANTINE_SCHEMA)
 
 
 # -- message_status_counts ----------------------------------------------------------

@@ -9,6 +9,7 @@ message per record. Stored history is a DataFrame; a remote vendor is reached wi
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,6 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tickwire.functions import bar_message_value
 from tickwire.operators import vendor
-from tickwire.operators.keyed import bounded_broadcast
 from tickwire.plans import inputs
 from tickwire.plans.ingest import ingest_folder
 from tickwire.plans.vendor_reports import history_for_requests
@@ -56,9 +56,8 @@ def record_messages(records: DataFrame, symbol: str = "CH_SYMBOL",
 def lookback_history(history: DataFrame, members: DataFrame,
                      params: PublishParams = PublishParams()) -> DataFrame:
     """Current records of the universe's members in the lookback window."""
-    symbols = bounded_broadcast(vendor.universe_symbols(members, params.universe, params.as_of))
-    current = vendor.current_vendor_records(history)
-    return vendor.lookback_records(current, symbols, params.as_of, params.lookback_days,
+    symbols = vendor.universe_symbols(members, params.universe, params.as_of)
+    return vendor.lookback_records(history, symbols, params.as_of, params.lookback_days,
                                    params.series)
 
 
@@ -82,11 +81,8 @@ def publish_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_backfill(history: DataFrame, members: DataFrame,
                      params: PublishParams = PublishParams()) -> DataFrame:
     """Messages for the whole stored history of the members on ``params.as_of``."""
-    symbols = bounded_broadcast(vendor.universe_symbols(members, params.universe, params.as_of))
-    current = vendor.current_vendor_records(history)
-    records = (current.where(F.col("CH_SERIES") == F.lit(params.series))
-               .join(symbols.withColumnRenamed("symbol", "CH_SYMBOL"), "CH_SYMBOL", "left_semi"))
-    return record_messages(records)
+    symbols = vendor.universe_symbols(members, params.universe, params.as_of)
+    return record_messages(vendor.records_of(history, symbols, params.series))
 
 
 def publish_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,13 +120,23 @@ def publish_runs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_to_table(spark: SparkSession, history: DataFrame, members: DataFrame,
                      folder: str, params: PublishParams = PublishParams()) -> DataFrame:
-    """Publish the lookback to ``folder``/topic, then ingest it tolerantly into a table."""
-    topic = f"{folder}/topic"
-    write_topic(publish_history(history, members, params), topic, DAILY_TOPIC)
-    ingest_folder(spark, topic, f"{folder}/bars", f"{folder}/quarantine", "tolerant")
+    """Publish the lookback to ``folder``/topic, then ingest it tolerantly into a table.
+
+    Each run's messages have a folder of their own in the topic, and a run ingests
+    just that one: earlier runs' messages are in the table already.
+    """
+    publish_and_ingest(spark, publish_history(history, members, params), folder)
     return read_table(spark, f"{folder}/bars", BAR_SCHEMA)
 
 
+def publish_and_ingest(spark: SparkSession, messages: DataFrame, folder: str) -> DataFrame:
+    """Append messages to ``folder``/topic and ingest just these; return them as read."""
+    run = f"{folder}/topic/run={uuid.uuid4().hex}"
+    write_topic(messages, run, DAILY_TOPIC)
+    ingest_folder(spark, run, f"{folder}/bars", f"{folder}/quarantine", "tolerant")
+    return read_topic(spark, run)
+
+
 def history_to_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_to_table(spark, inputs.vendor_history(spark, tables_dir),
                             inputs.read(spark, tables_dir, "universe_members"),

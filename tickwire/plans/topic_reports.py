@@ -6,11 +6,11 @@ None of these decode payloads; they work on message bytes and metadata only.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwire.operators.keyed import bounded_broadcast, latest_per_key
 from tickwire.operators.sequence import DEFAULT_BUCKET_SIZE, with_previous
 from tickwire.plans import inputs
 from tickwire.sources.topic import MESSAGE_COLUMNS
@@ -93,12 +93,12 @@ def topic_compaction(messages: DataFrame) -> DataFrame:
     """What a compacted topic keeps: the last message per (topic, partition, key).
 
     Keyless messages are left out; a key whose last message has a NULL value is
-    deleted and gives no row.
+    deleted and gives no row. The last offsets are found first, from keys and offsets
+    alone, so only the payloads that stay are moved.
     """
     keyed = messages.where(F.col("key").isNotNull())
-    last = latest_per_key(keyed, ["topic", "partition", "key"], ["offset"],
-                          ["value", "offset", "timestamp"])
-    return (last.where(F.col("value").isNotNull())
+    last = keyed.groupBy(*PARTITION, "key").agg(F.max("offset").alias("offset")).drop("key")
+    return (keyed.where(F.col("value").isNotNull()).join(last, [*PARTITION, "offset"], "left_semi")
             .select("key", "value", "topic", "partition", "offset", "timestamp"))
 
 
@@ -112,14 +112,17 @@ def producer_retry_duplicates(messages: DataFrame,
                               bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """Messages whose key and value repeat those of the previous offset in the partition.
 
-    NULL equals NULL. The first message of a partition never qualifies.
+    NULL equals NULL. The first message of a partition never qualifies. Messages are
+    compared by length and SHA-256 digest, so payloads stay out of the sort.
     """
-    paired = with_previous(messages.select(*PARTITION, "offset", "key", "value"),
-                           ["key", "value"], bucket_size)
-    same = (F.col("previous_offset").isNotNull()
-            & F.col("key").eqNullSafe(F.col("previous_key"))
-            & F.col("value").eqNullSafe(F.col("previous_value")))
-    return paired.where(same).select(*PARTITION, "offset", "previous_offset")
+    length = lambda c: F.coalesce(F.octet_length(c), F.lit(-1))
+    both = F.concat(F.coalesce("key", F.lit(b"")), F.coalesce("value", F.lit(b"")))
+    content = F.struct(length("key").alias("key"), length("value").alias("value"),
+                       F.sha2(both, 256).alias("digest"))
+    paired = with_previous(messages.select(*PARTITION, "offset", content.alias("content")),
+                           ["content"], bucket_size)
+    return (paired.where(F.col("content") == F.col("previous_content"))
+            .select(*PARTITION, "offset", "previous_offset"))
 
 
 def producer_retry_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,13 +147,14 @@ def replay_start_offsets(messages: DataFrame, since: dt.datetime) -> DataFrame:
 def read_from_positions(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after the start offset of their partition.
 
-    ``positions`` has one row per partition, so it is broadcast when its size is
-    within bounds; partitions without a position contribute nothing.
+    ``positions`` has one row per partition of the topic. They are read once and become
+    plain conditions, which the scan uses to skip files and row groups before the
+    start; partitions without a position contribute nothing.
     """
-    starts = bounded_broadcast(positions.select(*PARTITION, "start_offset"))
-    return (messages.join(starts, PARTITION, "inner")
-            .where(F.col("offset") >= F.col("start_offset"))
-            .select(*MESSAGE_COLUMNS))
+    starts = positions.select(*PARTITION, "start_offset").collect()
+    wanted = [(F.col("topic") == s["topic"]) & (F.col("partition") == s["partition"])
+              & (F.col("offset") >= s["start_offset"]) for s in starts]
+    return messages.where(reduce(Column.__or__, wanted, F.lit(False))).select(*MESSAGE_COLUMNS)
 
 
 def replay_from_timestamp(messages: DataFrame,
