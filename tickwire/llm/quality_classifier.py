@@ -21,8 +21,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LABELLED = 8000
-MAX_POOL = 4000
+MAX_LABELLED = 6000
+MAX_POOL = 3000
 MAX_WORDS = 50_000
 ROUNDS = 3
 # Of either label, how many documents a view labels for the other in a round, and how sure it
