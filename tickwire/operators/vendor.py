@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +43,14 @@ def with_vendor_day(history: DataFrame) -> DataFrame:
             .where(F.col("day").isNotNull()))
 
 
-def current_vendor_records(history: DataFrame) -> DataFrame:
+def current_vendor_records(history: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One record per (symbol, series, day), symbol and series compared exactly.
 
     The current record has the latest ``updated_at``, ties going to the larger record
-    id; restatements and re-landed copies drop out. Columns: the vendor columns used
-    downstream plus ``day``.
+    id; restatements and re-landed copies drop out. Columns: the vendor columns that
+    messages are made from, ``extra`` ones, and ``day``.
     """
-    keep = ["record_id", VENDOR_DAY_COLUMN, *VENDOR_PRICE_COLUMNS.values(), "updated_at"]
+    keep = ["record_id", VENDOR_DAY_COLUMN, *VENDOR_PRICE_COLUMNS.values(), "updated_at", *extra]
     return latest_per_key(with_vendor_day(history), VENDOR_KEY, VENDOR_ORDER, keep)
 
 

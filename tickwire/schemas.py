@@ -16,6 +16,14 @@ BAR_SCHEMA = StructType([
     *[StructField(name, DoubleType()) for name in PRICE_FIELDS],
 ])
 
+# A bar table that also keeps where each row stands in time.
+LOAD_SCHEMA = StructType([
+    StructField("row_id", LongType()),
+    *BAR_SCHEMA.fields,
+    StructField("sent_at", TimestampType()),
+    StructField("loaded_at", TimestampType()),
+])
+
 # The columns a topic source delivers.
 MESSAGE_SCHEMA = StructType([
     StructField("key", BinaryType()),
@@ -36,6 +44,16 @@ QUARANTINE_SCHEMA = StructType([
     StructField("status", StringType()),
 ])
 
+# The log of consumer groups' committed positions.
+COMMIT_SCHEMA = StructType([
+    StructField("group_id", StringType()),
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("committed_offset", LongType()),
+    StructField("committed_at", TimestampType()),
+    StructField("metadata", StringType()),
+])
+
 # Stored vendor history, with the column names the vendor uses.
 VENDOR_SCHEMA = StructType([
     StructField("record_id", LongType()),

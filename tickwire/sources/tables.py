@@ -109,6 +109,22 @@ def _writer(rows: DataFrame, schema: StructType, fmt: str, partition_by: Sequenc
     writer.saveAsTable(path) if is_named(path) else writer.save(path)
 
 
+def replace_table(spark: SparkSession, rows: DataFrame, path: str, schema: StructType,
+                  partition_by: Sequence[str] = (), fmt: str = "parquet") -> None:
+    """Replace a table folder's rows by ``rows``, which may be read from the table itself.
+
+    They are complete in a staging folder before the table is touched. Of a partitioned
+    table only the partitions that ``rows`` has are replaced.
+    """
+    check_schema(rows, schema)
+    check_layout(spark, path, partition_by)
+    staging = run_folder(spark, "replace")
+    rows.select(*[f.name for f in schema.fields]).write.parquet(staging)
+    # If this write fails, the staging folder is left: it holds the only full copy.
+    _writer(spark.read.schema(schema).parquet(staging), schema, fmt, partition_by, "overwrite", path)
+    storage.drop_run_folder(spark, staging)
+
+
 def _touched_values(updates: DataFrame, column: str) -> list:
     """Distinct partition values an update touches (bounded by the calendar for days)."""
     return [r[0] for r in updates.select(column).distinct().collect()]
