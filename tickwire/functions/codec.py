@@ -74,13 +74,12 @@ def variant_string(field: Column) -> Column:
     return F.try_variant_get(field, "$", "string")
 
 
-def is_number(field: Column) -> Column:
-    """True when a present field reads as a price.
+def is_number(field: Column, as_double: Column) -> Column:
+    """True when a present field, which converts to ``as_double``, reads as a price.
 
     JSON numbers and booleans qualify; a string qualifies only when it spells a
     number, NaN or Infinity. JSON null, arrays and objects do not.
     """
-    as_double = variant_double(field)
     is_text = F.schema_of_variant(field) == F.lit("STRING")
     return (as_double.isNotNull()
             & (~is_text | variant_string(field).rlike(NUMBER_TEXT)))

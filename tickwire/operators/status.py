@@ -52,16 +52,19 @@ def classify_messages(messages: DataFrame, require_fields: bool = True) -> DataF
 
     p = F.col(_PARSED)
     fields = {name: p[name] for name in BAR_FIELDS}
+    # Each value is converted once here; the checks and the bar below use the results.
+    parsed = parsed.select("*", codec.message_date(fields["date"]).alias("_typed_date"),
+                           *[codec.variant_double(fields[n]).alias(f"_typed_{n}") for n in PRICE_FIELDS])
+    is_number = {n: codec.is_number(fields[n], F.col(f"_typed_{n}")) for n in PRICE_FIELDS}
     absent = {name: f.isNull() for name, f in fields.items()}
     json_null = {name: codec.is_json_null(f) for name, f in fields.items()}
 
     if require_fields:
-        bad_price = _any([json_null[n] | ~codec.is_number(fields[n]) for n in PRICE_FIELDS])
+        bad_price = _any([json_null[n] | ~is_number[n] for n in PRICE_FIELDS])
     else:
-        bad_price = _any([~absent[n] & ~json_null[n] & ~codec.is_number(fields[n])
+        bad_price = _any([~absent[n] & ~json_null[n] & ~is_number[n]
                           for n in PRICE_FIELDS])
-    date_value = codec.message_date(fields["date"])
-    bad_date = ~absent["date"] & ~json_null["date"] & date_value.isNull()
+    bad_date = ~absent["date"] & ~json_null["date"] & F.col("_typed_date").isNull()
 
     status = (F.when(value.isNull(), F.lit(NULL_PAYLOAD))
               .when(F.col(_TEXT).isNull(), F.lit(BAD_UTF8))
@@ -73,18 +76,14 @@ def classify_messages(messages: DataFrame, require_fields: bool = True) -> DataF
               .otherwise(F.lit(OK)))
 
     is_ok = F.col("status") == F.lit(OK)
-    typed = {
-        "symbol": codec.variant_string(fields["symbol"]),
-        "date": date_value,
-        **{n: codec.variant_double(fields[n]) for n in PRICE_FIELDS},
-    }
     input_columns = [F.col(c) for c in messages.columns]
     # The result leaves through a generator: filters that later steps put on the
     # status or bar columns stay above it instead of being pushed down with the
     # classification (and its parse) copied into them. Each row is parsed once.
     return (parsed
             .select(*input_columns, status.alias("status"),
-                    *[typed[n].alias(f"_typed_{n}") for n in BAR_FIELDS])
+                    codec.variant_string(fields["symbol"]).alias("_typed_symbol"),
+                    *[F.col(f"_typed_{n}") for n in BAR_FIELDS if n != "symbol"])
             .select(*input_columns, F.inline(F.array(F.struct(
                 F.col("status"),
                 *[F.when(is_ok, F.col(f"_typed_{n}")).alias(n) for n in BAR_FIELDS])))))
