@@ -34,10 +34,10 @@ def found(spark, texts, min_chars):
     return [r["repeated"] for r in find_repeated_lines(docs, min_chars=min_chars).orderBy("doc_id").collect()]
 
 
-@pytest.mark.parametrize("length, seed", [(5, 1), (9, 2), (40, 3), (700, 4), (2000, 5)])
-def test_equals_comparing_all_pairs(spark, length, seed):
-    pick = random.Random(seed)
-    base = ["".join(pick.choices("abé\U0001f600", k=length + pick.randrange(3))) for _ in range(4)]
+@pytest.mark.parametrize("lengths", [(5, 9, 40), (700, 2000)])
+def test_equals_comparing_all_pairs(spark, lengths):
+    pick = random.Random(1)
+    base = ["".join(pick.choices("abé\U0001f600", k=length + pick.randrange(3))) for length in lengths for _ in range(4)]
 
     def changed(line: str) -> str:
         for _ in range(pick.randrange(3)):
@@ -45,7 +45,7 @@ def test_equals_comparing_all_pairs(spark, length, seed):
             line = line[:at] + pick.choice(["", "x", "a"]) + line[at + pick.randrange(2):]
         return line
 
-    texts = ["\n".join(changed(pick.choice(base)) for _ in range(pick.randrange(1, 6))) for _ in range(25)]
+    texts = ["\n".join(changed(pick.choice(base)) for _ in range(pick.randrange(1, 6))) for _ in range(25 * len(lengths))]
     assert found(spark, texts, 3) == expected(texts, 3)
 
 
