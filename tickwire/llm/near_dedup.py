@@ -7,14 +7,16 @@ band are candidates; the overlap of a candidate pair is then counted exactly.
 A band may be shared by any number of texts, so its pairs are never written out. First each
 text is compared with the one hub that it shares most bands with. What that leaves apart is
 ordered, within each band, by the rest of the signature, where similar texts stand close to
-each other, and compared with the most similar one there. The work thus follows the number of
-texts, not of pairs.
+each other, and compared with the most similar ones there. Groups that meet are merged, and the
+rest is ordered anew by other values of the signature, until a pass finds no more links. The
+work of a pass thus follows the number of texts, not of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -32,10 +34,13 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 28 bands of 6: a pair at 0.8 shares one with a probability of 99.98 %.
 BANDS, ROWS = 28, 6
-# How far texts may stand apart in the order of a band to be compared by signature, and the
-# share of equal values from which their texts are compared: four standard errors below 0.8.
-REACH = 32
+# In one pass, how far texts may stand apart in the order of a band to be compared by signature,
+# and with how many of those a text is compared in full. The share of equal values from which
+# that is done is four standard errors below 0.8.
+REACH, NEAREST = 64, 4
 LEAST_ESTIMATE = 0.68
+# By how many values the order of a band moves on from pass to pass.
+TURN = 37
 BATCH = 50_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -105,34 +110,40 @@ def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """The pairs ``a``, ``b`` whose texts overlap enough."""
+    """The pairs of ``a`` and ``b`` whose texts overlap enough."""
     return (pairs.join(texts.select(F.col("node").alias("a"), F.col("body").alias("left")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("body").alias("right")), "b")
-            .where(F.pandas_udf(_overlap, "double")("left", "right") >= least).select("a", "b"))
+            .where(F.pandas_udf(_overlap, "double")("left", "right") >= least).select(*pairs.columns))
 
 
 def _nearest(band: np.ndarray, root: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the most similar one, by signature, of another group within reach."""
-    best, other = np.full(len(band), LEAST_ESTIMATE), np.full(len(band), -1)
+    """For each row the most similar ones, by signature, of other groups within reach."""
+    rows, others, estimates = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
     for gap in range(1, min(REACH, len(band) - 1) + 1):
         same = band[gap:] == band[:-gap]
         if not same.any():
             break
         low = np.flatnonzero(same & (root[gap:] != root[:-gap]))
         estimate = (values[low] == values[low + gap]).mean(axis=1)
-        for own, met in ((low, low + gap), (low + gap, low)):
-            better = estimate > best[own]
-            best[own[better]], other[own[better]] = estimate[better], met[better]
-    found = np.flatnonzero(other >= 0)
-    return found, other[found]
-
-
-def _neighbours(rows: DataFrame) -> DataFrame:
-    """Pairs of similar texts of different groups that stand close to each other in a band.
-
-    ``rows`` has ``band``, ``tail``, the signature's bytes from the band's end on and round to
-    it, ``node`` and ``root``.
+        low, estimate = low[estimate >= LEAST_ESTIMATE], estimate[estimate >= LEAST_ESTIMATE]
+        rows += [low, low + gap]
+        others += [low + gap, low]
+        estimates += [estimate, estimate]
+    row, other, estimate = map(np.concatenate, (rows, others, estimates))
+    order = np.lexsort((-estimate, row))
+    row, other = row[order], other[order]
+    best = np.arange(len(row)) - np.searchsorted(row, row) < NEAREST
+    return row[best], other[best]
+
+
+def _neighbours(apart: DataFrame, turn: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of similar texts that stand close to each other in a band, and their groups.
+
+    ``apart`` has ``band`` and its ``number``, ``node``, ``root`` and ``bytes``. ``turn`` tells
+    from which value of the signature on a band is ordered.
     """
+    schema = "a long, b long, root_a long, root_b long"
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
@@ -141,12 +152,31 @@ def _neighbours(rows: DataFrame) -> DataFrame:
             own = (band, node, root, values)
             if held is not None:
                 own = tuple(map(np.concatenate, zip(held, own)))
-            a, b = (own[1][at] for at in _nearest(own[0], own[2], own[3]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], ["a", "b"])
+            row, other = _nearest(own[0], own[2], own[3])
+            first = own[1][row] > own[1][other]
+            a, b = np.where(first, row, other), np.where(first, other, row)
+            yield pa.RecordBatch.from_arrays([pa.array(own[column][at]) for column in (1, 2) for at in (a, b)],
+                                             ["a", "b", "root_a", "root_b"])
             held = tuple(column[-REACH:] for column in own)
 
-    ordered = rows.repartitionByRange("band", "tail", "node").sortWithinPartitions("band", "tail", "node")
-    return ordered.select("band", "node", "root", "tail").mapInArrow(pairs, "a long, b long").distinct()
+    start = F.pmod((F.col("number") + 1) * ROWS + turn * TURN, F.lit(BANDS * ROWS))
+    tail = F.substring(F.concat("bytes", "bytes"), start + 1, F.lit(BANDS * ROWS))
+    order = ("band", "tail", "node")
+    ordered = apart.select("band", "node", "root", tail.alias("tail")).repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(pairs, schema).distinct()
+
+
+def _of_mixed_bands(rows: DataFrame) -> DataFrame:
+    """The rows of bands that texts of different groups share."""
+    mixed = (rows.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .where("low != high").select("band"))
+    return rows.join(mixed, "band")
+
+
+def _regrouped(rows: DataFrame, roots: DataFrame, by: str) -> DataFrame:
+    """``rows`` with the ``root`` that ``roots`` has for their ``by``, or else that itself."""
+    found = roots.select(F.col("node").alias(by), F.col("root").alias("found"))
+    return rows.join(found, by, "left").withColumn("root", F.coalesce("found", by)).drop("found")
 
 
 def near_copies(docs: DataFrame, text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -166,13 +196,15 @@ def near_copies(docs: DataFrame, text: str = "text", least: float = SIMILARITY)
     hubs = (rows.where("node != hub").groupBy("node", "hub").count()
             .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
     close = stage(_verified(hubs.toDF("a", "b"), texts, least), "near-copies")
-    grouped = stage(rows.join(components(close), "node", "left").withColumn("root", F.coalesce("root", "node")), "grouped-texts")
-    mixed = (grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"))
-             .where("low != high").select("band"))
-    tail = F.substring(F.concat("bytes", "bytes"), (F.col("number") + 1) * ROWS + 1, F.lit(BANDS * ROWS))
-    apart = grouped.join(mixed, "band").join(signed.select("node", "bytes"), "node").withColumn("tail", tail)
-    rest = stage(_verified(_neighbours(stage(apart.select("band", "node", "root", "tail"), "texts-apart")), texts, least), "near-copies")
-    return components(close.union(rest))
+    grouped = stage(_regrouped(rows, components(close), "node"), "grouped-texts")
+    apart = stage(_of_mixed_bands(grouped).join(signed.select("node", "bytes"), "node"), "texts-apart")
+    for turn in count():
+        met = stage(_verified(stage(_neighbours(apart, turn), "neighbours"), texts, least)
+                    .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), "groups-that-meet")
+        if met.isEmpty():
+            return components(close)
+        close = close.union(met)
+        apart = stage(_of_mixed_bands(stage(_regrouped(apart, components(met), "root"), "regrouped-texts")), "texts-apart")
 
 
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = SIMILARITY,
