@@ -50,3 +50,12 @@ def test_tokens_that_a_fitting_url_must_hold():
     assert UrlRule("example.org/en/1", "block").tokens() == {"example", "org", "en"}
     assert UrlRule("*/shop*cart/", "block").tokens() == set()
     assert UrlRule("*/a-b/", "block").tokens() == {"a", "b"}
+
+
+def test_words_in_host_names(spark):
+    blocked = {"casino-win.example.com/a": "casino", "m.free-bets.example.com": "bets", "WWW.Cheap-Pills.example.com/": "pills",
+               "blog.adult-x.example.net/a?b": "adult", "poker.example.net:80/": "poker", "my-xxx": "xxx"}
+    passed = ["essex.example.net/", "alphabet.example.com/", "example.net/free-bets", "example.com/a.casino-b", "pokers.example.net/"]
+    pages = spark.createDataFrame([(f"http://{url}",) for url in [*blocked, *passed]], "url string")
+    found = {r["url"][7:]: (r["verdict"], r["page_rule"]) for r in judge_urls(pages, []).collect()}
+    assert found == {url: ("block", word) for url, word in blocked.items()} | dict.fromkeys(passed, ("allow", None))

@@ -41,10 +41,26 @@ class UrlRule:
                 if (m.start() == 0 or low[m.start() - 1] != "*") and low[m.end():m.end() + 1] not in ("", "*")}
 
 
-# Paths that hold no prose worth training on: log-in and shop pages, feeds, adult and betting sites.
-PAGE_RULES = tuple(UrlRule(pattern, "block") for pattern in (
+@dataclass(frozen=True)
+class HostWordRule(UrlRule):
+    """``pattern`` is a word in lower case that fits where it stands whole in the host, between
+    dots, hyphens or the host's ends: ``casino`` fits ``casino-win.example.com``."""
+
+    def regex(self) -> str:
+        return rf"(?:[^/]*[.-])?{re.escape(self.pattern)}(?=[.:/-]|\Z)"
+
+    def tokens(self) -> set[str]:
+        return set(_TOKEN.findall(self.pattern))
+
+
+# Paths that hold no prose worth training on: log-in and shop pages, feeds, adult and betting
+# sites; then words in the names of betting sites, adult sites and pill shops.
+PAGE_RULES = (*(UrlRule(pattern, "block") for pattern in (
     "*/login/", "*/signup/", "*/cart/", "*/checkout/", "*/wp-admin/", "*/cgi-bin/", "*/feed/",
-    "*/casino/", "*/porn/", "*/xxx/", "*.xxx/", "*.casino/", "*.porn/"))
+    "*/casino/", "*/porn/", "*/xxx/", "*.xxx/", "*.casino/", "*.porn/")), *(HostWordRule(word, "block") for word in (
+    "casino", "casinos", "bet", "bets", "betting", "gambling", "poker", "jackpot", "slots", "sportsbook",
+    "adult", "porn", "porno", "xxx", "sex", "nude", "nudes", "escort", "escorts", "camgirls", "hentai",
+    "pill", "pills", "viagra", "cialis", "levitra", "tramadol", "xanax")))
 
 
 def url_host(url: Column) -> Column:
