@@ -64,6 +64,15 @@ def test_a_crowded_group_keeps_its_links(spark):
     assert Counter(right.values()).most_common(1)[0][1] > 100
 
 
+def test_finds_copies_among_many_texts_that_are_almost_as_close(spark):
+    """All pairs have a similarity of 0.78, but for 60 at 0.81."""
+    shared, texts = [f"w{i}" for i in range(204)], {}
+    for i in range(900):
+        tail = [f"t{i // 2 if i < 120 and n < 4 else i + 1000}x{n}" for n in range(28)]
+        texts[i] = " ".join(shared + tail)
+    assert grouped(spark, texts) == {i: i - i % 2 if i < 120 else i for i in texts}
+
+
 def test_odd_rows(spark):
     text = "one two three four five six seven eight nine ten"
     rows = [(3, text, "x"), (2, text.upper() + "!", "x"), (2, text.upper() + "!", "x"), (None, text, "x"), (4, None, "x"), (5, None, None),

@@ -7,16 +7,19 @@ band are candidates; the overlap of a candidate pair is then counted exactly.
 A band may be shared by any number of texts, so its pairs are never written out. First each
 text is compared with the one hub that it shares most bands with. What that leaves apart is
 ordered, within each band, by the rest of the signature, where similar texts stand close to
-each other, and compared with the most similar ones there. Groups that meet are merged, and the
-rest is ordered anew by other values of the signature, until a pass finds no more links. The
-work of a pass thus follows the number of texts, not of pairs.
+each other, and compared with the most similar ones there.
+
+Signatures are a matter of chance, so they only save work: an exact search then finds all links
+between the groups so far. If all shingles are put in one order, two near copies share one of
+the first fifth of their shingles. The order starts with rare ones, which few texts share. Where
+many do, their texts are compared in blocks of bounded size, all with all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -34,13 +37,17 @@ SHINGLE = 5
 SIMILARITY = 0.8
 # 28 bands of 6: a pair at 0.8 shares one with a probability of 99.98 %.
 BANDS, ROWS = 28, 6
-# In one pass, how far texts may stand apart in the order of a band to be compared by signature,
+# How far texts may stand apart in the order of a band to be compared by signature,
 # and with how many of those a text is compared in full. The share of equal values from which
 # that is done is four standard errors below 0.8.
 REACH, NEAREST = 64, 4
 LEAST_ESTIMATE = 0.68
-# By how many values the order of a band moves on from pass to pass.
-TURN = 37
+# Up to how many texts that share a shingle are paired one by one; more are compared in blocks of
+# about twice BLOCK texts, COLUMNS shingles at a time.
+CROWD, BLOCK, COLUMNS = 32, 400, 4096
+# How many texts tell which shingles are common, and how many of those are remembered. Both
+# change only the order of shingles, so the work and not the result.
+COUNTED_TEXTS, COMMON = 20_000, 500_000
 BATCH = 50_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -136,11 +143,10 @@ def _nearest(band: np.ndarray, root: np.ndarray, values: np.ndarray) -> tuple[np
     return row[best], other[best]
 
 
-def _neighbours(apart: DataFrame, turn: int) -> DataFrame:
+def _neighbours(apart: DataFrame) -> DataFrame:
     """Pairs ``a``, ``b`` of similar texts that stand close to each other in a band, and their groups.
 
-    ``apart`` has ``band`` and its ``number``, ``node``, ``root`` and ``bytes``. ``turn`` tells
-    from which value of the signature on a band is ordered.
+    ``apart`` has ``band`` and its ``number``, ``node``, ``root`` and ``bytes``.
     """
     schema = "a long, b long, root_a long, root_b long"
 
@@ -159,7 +165,7 @@ def _neighbours(apart: DataFrame, turn: int) -> DataFrame:
                                              ["a", "b", "root_a", "root_b"])
             held = tuple(column[-REACH:] for column in own)
 
-    start = F.pmod((F.col("number") + 1) * ROWS + turn * TURN, F.lit(BANDS * ROWS))
+    start = F.pmod((F.col("number") + 1) * ROWS, F.lit(BANDS * ROWS))
     tail = F.substring(F.concat("bytes", "bytes"), start + 1, F.lit(BANDS * ROWS))
     order = ("band", "tail", "node")
     ordered = apart.select("band", "node", "root", tail.alias("tail")).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -179,32 +185,143 @@ def _regrouped(rows: DataFrame, roots: DataFrame, by: str) -> DataFrame:
     return rows.join(found, by, "left").withColumn("root", F.coalesce("found", by)).drop("found")
 
 
+def _units(bag: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each single occurrence of a shingle, and the shingle's own. Two texts have as
+    many of the former in common as their multisets overlap."""
+    hashes, times = bag
+    turn = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    own = np.repeat(hashes, times)
+    return mix(own + turn.astype(np.uint64) * _FACTOR), own
+
+
+def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of some texts have, in order, and how many texts that are."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for body in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(shingles(body.as_py())[0].view(np.int64))], ["shingle"])
+
+    some = texts.sample(min(1.0, COUNTED_TEXTS / max(1, texts.count())), seed=1)
+    found = (some.select("body").mapInArrow(each, "shingle long").groupBy("shingle").count().where("count > 1")
+             .orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow())
+    hashes, counts = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
+    order = np.argsort(hashes)
+    return hashes[order], counts[order]
+
+
+def _leading_units(texts: DataFrame, least: float) -> DataFrame:
+    """``unit``, ``node`` and ``size`` for the first units of each text in the common order: as
+    many as it takes for two near copies to share one."""
+    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
+
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, counts = common.value
+        for batch in batches:
+            for node, body in zip(batch.column(0).to_pylist(), batch.column(1)):
+                units, own = _units(shingles(body.as_py()))
+                at = np.searchsorted(hashes, own)
+                known = np.append(hashes, np.uint64(0))[at] == own
+                rank = np.where(known, np.append(counts, 0)[at], 0)
+                first = np.lexsort((units, rank))[:len(units) - ceil(least * len(units) - 1e-6) + 1]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(units[first].view(np.int64)), pa.array(np.full(len(first), node)),
+                     pa.array(np.full(len(first), len(units)))], ["unit", "node", "size"])
+
+    return texts.select("node", "body").mapInArrow(leading, "unit long, node long, size long")
+
+
+def _links_in_block(bodies: list[bytes], roots: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Links that join all groups with near copies among the texts: fewer than there are texts."""
+    units = [_units(shingles(body))[0] for body in bodies]
+    sizes = np.array([len(own) for own in units])
+    owner = np.repeat(np.arange(len(units)), sizes)
+    _, column, held = np.unique(np.concatenate(units), return_inverse=True, return_counts=True)
+    several = held > 1
+    place = (np.cumsum(several) - 1)[column]
+    on = np.flatnonzero(several[column])
+    on = on[np.argsort(place[on], kind="stable")]
+    place, owner = place[on], owner[on]
+    common = np.zeros((len(units), len(units)))
+    for start in range(0, int(several.sum()), COLUMNS):
+        part = slice(*np.searchsorted(place, (start, start + COLUMNS)))
+        has = np.zeros((len(units), COLUMNS), np.float32)
+        has[owner[part], place[part] - start] = 1
+        common += has @ has.T
+    near = common / (sizes[:, None] + sizes - common) >= least
+    group, links = {}, []
+
+    def top(root: int) -> int:
+        while root in group:
+            root = group[root]
+        return root
+
+    for a, b in np.argwhere(near & (roots[:, None] < roots)).tolist():
+        low, high = sorted((top(int(roots[a])), top(int(roots[b]))))
+        if low != high:
+            group[high] = low
+            links.append((low, high))
+    return links
+
+
+def _all_links(texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of groups that join all groups with near copies of each other.
+
+    ``roots`` has the group of each text that is not its own. Units that the same texts share
+    are looked at once.
+    """
+    units = stage(_leading_units(texts, least), "leading-shingles")
+    several = (units.groupBy("unit").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+               .where("low != high").select("unit"))
+    units = stage(_regrouped(units.join(several, "unit"), roots, "node"), "shared-shingles")
+    holders = (units.groupBy("unit").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
+                                         F.bit_xor(F.xxhash64("node")).alias("holders"))
+               .where("low != high").groupBy("n", "holders").agg(F.min("unit").alias("unit")).drop("holders"))
+    units = stage(units.join(holders, "unit"), "shingles-of-several-groups")
+    texts = stage(texts.join(units.select("node").distinct(), "node", "left_semi"), "texts-to-compare")
+
+    few = units.where(F.col("n") <= CROWD)
+    left, right = (few.select("unit", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size"))) for side in "ab")
+    pairs = (left.join(right, "unit").where("node_a < node_b and root_a != root_b")
+             .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct())
+    links = _verified(stage(pairs, "pairs-to-compare"), texts, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
+
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("node", "unit"), parts).cast("int")
+    blocks = (units.where(F.col("n") > CROWD).withColumn("own", own)
+              .select("unit", "node", "root", "own", F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+              .select("unit", "node", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_links_in_block(list(block.body), block.root.to_numpy(), least), columns=["a", "b"], dtype="int64")
+
+    crowded = blocks.join(texts, "node").groupBy("unit", "low", "high").applyInPandas(compare, "a long, b long")
+    return stage(links.union(crowded).distinct(), "groups-that-meet")
+
+
 def near_copies(docs: DataFrame, text: str = "text", least: float = SIMILARITY) -> DataFrame:
     """``node`` and ``root`` of each text that is a near copy of another one.
 
     A node is the 64-bit hash of a text, so equal texts are one node; a root stands for its group.
     """
-    bodies = docs.select(F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("body"))
+    bodies = stage(docs.where(F.col(text).rlike(_HAS_WORD)).select(
+        F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("body")).dropDuplicates(["node"]), "texts")
     sign = F.pandas_udf(_signed, "bands array<long>, bytes binary")
-    signed = stage(bodies.select("node", sign("body").alias("signed")).select("node", "signed.*")
-                   .where("bands is not null").dropDuplicates(["node"]), "signatures")
+    signed = stage(bodies.select("node", sign("body").alias("signed")).select("node", "signed.*"), "signatures")
     rows = signed.select("node", F.posexplode("bands").alias("number", "band"))
     shared = stage(rows.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
                    .where("hub != last").drop("last"), "shared-bands")
     rows = stage(rows.join(shared, "band"), "texts-by-shared-band")
-    texts = stage(bodies.join(rows.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "candidate-texts")
+    texts = stage(bodies.join(rows.select("node").distinct(), "node", "left_semi"), "candidate-texts")
     hubs = (rows.where("node != hub").groupBy("node", "hub").count()
             .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
     close = stage(_verified(hubs.toDF("a", "b"), texts, least), "near-copies")
     grouped = stage(_regrouped(rows, components(close), "node"), "grouped-texts")
-    apart = stage(_of_mixed_bands(grouped).join(signed.select("node", "bytes"), "node"), "texts-apart")
-    for turn in count():
-        met = stage(_verified(stage(_neighbours(apart, turn), "neighbours"), texts, least)
-                    .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), "groups-that-meet")
-        if met.isEmpty():
-            return components(close)
-        close = close.union(met)
-        apart = stage(_of_mixed_bands(stage(_regrouped(apart, components(met), "root"), "regrouped-texts")), "texts-apart")
+    apart = _of_mixed_bands(grouped).join(signed.select("node", "bytes"), "node")
+    met = stage(_verified(stage(_neighbours(apart), "neighbours"), texts, least)
+                .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), "groups-that-meet")
+    close = close.union(met)
+    return components(close.union(_all_links(bodies, components(close), least)))
 
 
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = SIMILARITY,
