@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwire.llm.decontaminate import find_leaks
+from tickwire.llm.fill_in_middle import fill_in_middle, restored
 from tickwire.llm.line_dedup import find_repeated_lines, without_lines
 from tickwire.llm.near_dedup import group_near_copies
 from tickwire.llm.packing import pack_documents
@@ -101,3 +102,14 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("quality").isNotNull(), (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).alias("good"))
     return score_quality(read(spark, tables_dir, "documents"), labels).select(
         "doc_id", "text_score", "page_score", "score", "kept")
+
+
+def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as an example with its middle moved to the end, or as it was; checksums of
+    the example and of the text put back from it."""
+    found = fill_in_middle(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    example = F.col("example")
+    return found.select("doc_id", example["n"].alias("n"), example["form"].alias("form"),
+                        example["prefix_chars"].alias("prefix_chars"), example["middle_chars"].alias("middle_chars"),
+                        F.sha2(example["output"], 256).alias("output_sha256"),
+                        F.sha2(restored(example["output"], example["form"]), 256).alias("restored_sha256"))
