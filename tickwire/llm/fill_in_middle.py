@@ -11,48 +11,25 @@ the same sums tell where each byte of the original lies in the output.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwire.llm.buffers import blocks, bytes_of, texts_of
+
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
 # The order of the parts behind their markers, by form.
 ORDER = {"psm": (PREFIX, SUFFIX, MIDDLE), "spm": (SUFFIX, PREFIX, MIDDLE)}
 # Parts as they follow each other in the original text.
 _PARTS = (PREFIX, MIDDLE, SUFFIX)
-# Bytes of text moved at a time; a longer text is moved by itself.
+# Bytes of text moved at a time.
 BLOCK = 4 << 20
 _RESULT = "n long, form string, prefix_chars long, middle_chars long, output string"
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of the texts, and where each begins, with the end of the last."""
-    texts = texts.cast(pa.large_binary())
-    _, bounds, data = texts.buffers()
-    bounds = np.frombuffer(bounds, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
-
-
-def _texts_of(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers).cast(pa.string())
-
-
-def _blocks(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows of about ``BLOCK`` bytes together."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    start = 0
-    while start < len(texts):
-        before = ends[start - 1] if start else 0
-        end = max(start + 1, int(np.searchsorted(ends, before + BLOCK, "right")))
-        yield slice(start, end)
-        start = end
-
-
 def _displacements(starts: np.ndarray, distances: np.ndarray, size: int) -> np.ndarray:
     """How far each of ``size`` bytes moves, if those from each start on move by its distance."""
     changes = np.zeros(size + 1, np.int64)
@@ -95,7 +72,7 @@ def _order_of(form: np.ndarray) -> np.ndarray:
 
 
 def _rearranged(texts: pa.Array, draws: list[np.ndarray], rate: int, suffix_first: int) -> pa.StructArray:
-    data, bounds = _bytes_of(texts)
+    data, bounds = bytes_of(texts)
     n, cut = _token_cuts(data, bounds)
     first, second = draws[0] % (n + 1), draws[1] % (n + 1)
     cuts = np.stack([bounds[:-1], cut(np.minimum(first, second)), cut(np.maximum(first, second)), bounds[1:]], 1)
@@ -120,12 +97,12 @@ def _rearranged(texts: pa.Array, draws: list[np.ndarray], rate: int, suffix_firs
     chars = np.diff(letters[cuts], axis=1)
     return pa.StructArray.from_arrays(
         [pa.array(n.astype(np.int64)), pa.array(form.tolist(), pa.string()), pa.array(chars[:, 0], mask=plain),
-         pa.array(chars[:, 1], mask=plain), _texts_of(output, out_bounds)],
+         pa.array(chars[:, 1], mask=plain), texts_of(output, out_bounds)],
         ["n", "form", "prefix_chars", "middle_chars", "output"])
 
 
 def _put_back(outputs: pa.Array, form: np.ndarray) -> pa.Array:
-    data, bounds = _bytes_of(outputs)
+    data, bounds = bytes_of(outputs)
     plain = form == "plain"
     at = _marks(data, bounds)
     at = at[~plain[np.searchsorted(bounds, at, "right") - 1]].reshape(-1, 3)
@@ -140,7 +117,7 @@ def _put_back(outputs: pa.Array, form: np.ndarray) -> pa.Array:
     texts = np.concatenate([[0], ends[2::3]])
     own = ends - lengths.ravel()
     source = np.arange(texts[-1]) + _displacements(own, starts.ravel() - own, texts[-1])
-    return _texts_of(data[source], texts)
+    return texts_of(data[source], texts)
 
 
 def _joined(parts: list[pa.Array], empty: pa.DataType) -> pa.Array:
@@ -167,7 +144,7 @@ def fill_in_middle(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def examples(texts: pa.Array, a: pa.Array, b: pa.Array, c: pa.Array, d: pa.Array) -> pa.Array:
         numbers = [column.to_numpy() for column in (a, b, c, d)]
         return _joined([_rearranged(texts[rows], [column[rows] for column in numbers], rate, suffix_first)
-                        for rows in _blocks(texts)], pa.struct([]))
+                        for rows in blocks(texts, BLOCK)], pa.struct([]))
 
     made = F.arrow_udf(examples, _RESULT)
     return docs.withColumn(into, made(F.coalesce(text, F.lit("")), *draws(F.col(doc_id), seed)))
@@ -177,6 +154,6 @@ def restored(output: Column, form: Column) -> Column:
     """The original text of an example."""
     def texts(outputs: pa.Array, forms: pa.Array) -> pa.Array:
         names = np.array(forms.to_pylist(), dtype=object)
-        return _joined([_put_back(outputs[rows], names[rows]) for rows in _blocks(outputs)], pa.string())
+        return _joined([_put_back(outputs[rows], names[rows]) for rows in blocks(outputs, BLOCK)], pa.string())
 
     return F.arrow_udf(texts, "string")(output, form)

@@ -13,6 +13,7 @@ from tickwire.llm.fill_in_middle import fill_in_middle, restored
 from tickwire.llm.line_dedup import find_repeated_lines, without_lines
 from tickwire.llm.near_dedup import group_near_copies
 from tickwire.llm.packing import pack_documents
+from tickwire.llm.passage_dedup import remove_repeated_passages
 from tickwire.llm.personal_data import BASE_KINDS, described_personal, find_personal_data
 from tickwire.llm.quality_classifier import score_quality
 from tickwire.llm.quality_rules import judge_documents
@@ -113,3 +114,10 @@ def infilled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                         example["prefix_chars"].alias("prefix_chars"), example["middle_chars"].alias("middle_chars"),
                         F.sha2(example["output"], 256).alias("output_sha256"),
                         F.sha2(restored(example["output"], example["form"]), 256).alias("restored_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a checksum of the rest."""
+    found = F.col("passages")
+    return remove_repeated_passages(read(spark, tables_dir, "documents").select("doc_id", "text")).select(
+        "doc_id", *(found[c].alias(c) for c in ("n_bytes", "n_removed", "n_spans")), F.sha2(found["kept"], 256).alias("kept_sha256"))
