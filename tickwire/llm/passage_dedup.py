@@ -35,7 +35,7 @@ from tickwire.llm.staging import new_name, stage
 # Bytes of a string that counts as repeated, and of the anchors that tell its bucket.
 LEAST, ANCHOR = 100, 24
 # Bytes of text cut into segments at a time, and of segments sorted at a time.
-BLOCK, BUCKET = 4 << 20, 8 << 20
+BLOCK, BUCKET = 2 << 20, 8 << 20
 # An anchor is frequent if it has this share of all places; so at most a million are.
 FREQUENT, FREQUENT_SHARE = 1000, 1e-6
 # What segments hold for each byte of text, about.
