@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwire.llm.staging import stage
+from tickwire.llm.staging import discard, stage
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -25,7 +25,9 @@ def components(links: DataFrame) -> DataFrame:
         lowest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
         hung = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         hung = stage(hung.where("node != root").distinct(), "links")
+        discard(edges)
         lowest = hung.groupBy("node").agg(F.min("root").alias("low"))
         moved = hung.join(lowest, "node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         edges = stage(moved.where("node != root").union(lowest).distinct(), "links")
+        discard(hung)
     return edges

@@ -12,7 +12,7 @@ each other, and compared with the most similar ones there.
 Signatures are a matter of chance, so they only save work: an exact search then finds all links
 between the groups so far. If all shingles are put in one order, two near copies share one of
 the first fifth of their shingles. The order starts with rare ones, which few texts share. Where
-many do, their texts are compared in blocks of bounded size, all with all.
+many do, their texts are compared in blocks of bounded size, each with all blocks of other groups.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tickwire.llm.bagminhash import mix, signatures
 from tickwire.llm.components import components
-from tickwire.llm.staging import new_name, stage
+from tickwire.llm.staging import discard, new_name, stage
 from tickwire.llm.words import words
 
 SHINGLE = 5
@@ -42,9 +42,10 @@ BANDS, ROWS = 28, 6
 # that is done is four standard errors below 0.8.
 REACH, NEAREST = 64, 4
 LEAST_ESTIMATE = 0.68
-# Up to how many texts that share a shingle are paired one by one; more are compared in blocks of
-# about twice BLOCK texts, COLUMNS shingles at a time.
-CROWD, BLOCK, COLUMNS = 32, 400, 4096
+# Up to how many texts that share a shingle are paired one by one; more are compared in blocks, two
+# at a time and COLUMNS shingles at a time. A block has about BLOCK texts, or fewer long ones: a
+# text counts once more for every LONG shingles.
+CROWD, BLOCK, COLUMNS, LONG = 32, 400, 4096, 2500
 # How many texts tell which shingles are common, and how many of those are remembered. Both
 # change only the order of shingles, so the work and not the result.
 COUNTED_TEXTS, COMMON = 20_000, 500_000
@@ -82,12 +83,13 @@ def _banded(values: np.ndarray) -> list[tuple[list[int], bytes]]:
     return list(zip(keys.view(np.int64).tolist(), map(np.ndarray.tobytes, values.astype(np.uint8))))
 
 
-def _signed(texts: pd.Series) -> pd.DataFrame:
-    """``bands`` and ``bytes`` of each text's signature; None for a text without words.
+def _signed(texts: pd.Series, common: tuple[np.ndarray, np.ndarray], least: float) -> pd.DataFrame:
+    """``bands`` and ``bytes`` of each text's signature, its leading ``units`` and the ``size`` of
+    its multiset; None for a text without words.
 
     Signatures are made for many texts at a time, up to ``BATCH`` shingles or one text.
     """
-    out: list = [(None, None)] * len(texts)
+    out: list = [(None,) * 4] * len(texts)
     waiting, size = [], 0
 
     def flush() -> None:
@@ -95,8 +97,8 @@ def _signed(texts: pd.Series) -> pd.DataFrame:
             places, sets = zip(*waiting)
             owners = np.repeat(np.arange(len(sets)), [len(hashes) for hashes, _ in sets])
             rows = signatures(*map(np.concatenate, zip(*sets)), owners, BANDS * ROWS)
-            for place, row in zip(places, _banded(rows)):
-                out[place] = row
+            for place, own, row in zip(places, sets, _banded(rows)):
+                out[place] = (*row, _leading_units(own, common, least), int(own[1].sum()))
             waiting.clear()
 
     for place, text in enumerate(texts):
@@ -108,7 +110,7 @@ def _signed(texts: pd.Series) -> pd.DataFrame:
             flush()
             size = 0
     flush()
-    return pd.DataFrame(out, columns=["bands", "bytes"])
+    return pd.DataFrame(out, columns=["bands", "bytes", "units", "size"])
 
 
 def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -209,25 +211,15 @@ def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], counts[order]
 
 
-def _leading_units(texts: DataFrame, least: float) -> DataFrame:
-    """``unit``, ``node`` and ``size`` for the first units of each text in the common order: as
-    many as it takes for two near copies to share one."""
-    common = texts.sparkSession.sparkContext.broadcast(_common_shingles(texts))
-
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, counts = common.value
-        for batch in batches:
-            for node, body in zip(batch.column(0).to_pylist(), batch.column(1)):
-                units, own = _units(shingles(body.as_py()))
-                at = np.searchsorted(hashes, own)
-                known = np.append(hashes, np.uint64(0))[at] == own
-                rank = np.where(known, np.append(counts, 0)[at], 0)
-                first = np.lexsort((units, rank))[:len(units) - ceil(least * len(units) - 1e-6) + 1]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(units[first].view(np.int64)), pa.array(np.full(len(first), node)),
-                     pa.array(np.full(len(first), len(units)))], ["unit", "node", "size"])
-
-    return texts.select("node", "body").mapInArrow(leading, "unit long, node long, size long")
+def _leading_units(bag: tuple[np.ndarray, np.ndarray], common: tuple[np.ndarray, np.ndarray], least: float) -> np.ndarray:
+    """The first units of a text in the common order: as many as it takes for two near copies to
+    share one."""
+    hashes, counts = common
+    units, own = _units(bag)
+    at = np.searchsorted(hashes, own)
+    known = np.append(hashes, np.uint64(0))[at] == own
+    rank = np.where(known, np.append(counts, 0)[at], 0)
+    return units[np.lexsort((units, rank))[:len(units) - ceil(least * len(units) - 1e-6) + 1]].view(np.int64)
 
 
 def _links_in_block(bodies: list[bytes], roots: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -263,40 +255,56 @@ def _links_in_block(bodies: list[bytes], roots: np.ndarray, least: float) -> lis
     return links
 
 
-def _all_links(texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
+def _all_links(signed: DataFrame, texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
     """Pairs ``a``, ``b`` of groups that join all groups with near copies of each other.
 
-    ``roots`` has the group of each text that is not its own. Units that the same texts share
-    are looked at once.
+    ``signed`` has the leading units of each text, ``roots`` the group of each that is not its own.
+    Units that the same texts share are looked at once.
     """
-    units = stage(_leading_units(texts, least), "leading-shingles")
+    units = signed.select("node", F.explode("units").alias("unit"), "size")
     several = (units.groupBy("unit").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                .where("low != high").select("unit"))
-    units = stage(_regrouped(units.join(several, "unit"), roots, "node"), "shared-shingles")
-    holders = (units.groupBy("unit").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
-                                         F.bit_xor(F.xxhash64("node")).alias("holders"))
-               .where("low != high").groupBy("n", "holders").agg(F.min("unit").alias("unit")).drop("holders"))
-    units = stage(units.join(holders, "unit"), "shingles-of-several-groups")
-    texts = stage(texts.join(units.select("node").distinct(), "node", "left_semi"), "texts-to-compare")
+    shared = stage(_regrouped(units.join(several, "unit"), roots, "node"), "shared-shingles")
+    weight = F.sum(1 + F.col("size") / LONG).alias("weight")
+    holders = (shared.groupBy("unit").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), weight,
+                                          F.bit_xor(F.xxhash64("node")).alias("holders"))
+               .where("low != high").groupBy("n", "holders").agg(F.min("unit").alias("unit"), F.max("weight").alias("weight")).drop("holders"))
+    units = stage(shared.join(holders, "unit"), "shingles-of-several-groups")
+    discard(shared)
+    apart = stage(texts.join(units.select("node").distinct(), "node", "left_semi"), "texts-to-compare")
 
     few = units.where(F.col("n") <= CROWD)
     left, right = (few.select("unit", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size"))) for side in "ab")
-    pairs = (left.join(right, "unit").where("node_a < node_b and root_a != root_b")
-             .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
-             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct())
-    links = _verified(stage(pairs, "pairs-to-compare"), texts, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node", "unit"), parts).cast("int")
-    blocks = (units.where(F.col("n") > CROWD).withColumn("own", own)
-              .select("unit", "node", "root", "own", F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-              .select("unit", "node", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    pairs = stage(left.join(right, "unit").where("node_a < node_b and root_a != root_b")
+                  .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
+                  .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct(), "pairs-to-compare")
+    links = _verified(pairs, apart, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_links_in_block(list(block.body), block.root.to_numpy(), least), columns=["a", "b"], dtype="int64")
 
-    crowded = blocks.join(texts, "node").groupBy("unit", "low", "high").applyInPandas(compare, "a long, b long")
-    return stage(links.union(crowded).distinct(), "groups-that-meet")
+    crowded = (_facing_blocks(units.where(F.col("n") > CROWD)).join(apart, "node")
+               .groupBy("unit", "low", "high").applyInPandas(compare, "a long, b long"))
+    met = stage(links.union(crowded).distinct(), "groups-that-meet")
+    discard(units, apart, pairs)
+    return met
+
+
+def _facing_blocks(crowd: DataFrame) -> DataFrame:
+    """``node`` and ``root`` of the texts that share a ``unit``, for each two blocks, ``low`` and
+    ``high``, that must be compared.
+
+    A large group has blocks of its own, which never face each other; smaller groups share blocks.
+    """
+    groups = crowd.groupBy("unit", "root").agg(F.sum(1 + F.col("size") / LONG).alias("own"))
+    alone = F.when(F.col("own") > BLOCK, F.col("root"))
+    part = F.when(alone.isNotNull(), F.pmod(F.xxhash64("node"), F.ceil(F.col("own") / BLOCK))).otherwise(
+        F.pmod(F.xxhash64("root", "unit"), F.ceil(F.col("weight") / BLOCK)))
+    placed = crowd.join(groups, ["unit", "root"]).select("unit", "node", "root", F.struct(alone.alias("alone"), part.alias("part")).alias("block"))
+    blocks = placed.select("unit", "block").distinct()
+    facing = (blocks.withColumnRenamed("block", "low").join(blocks.withColumnRenamed("block", "high"), "unit")
+              .where("low <= high and not coalesce(low.alone = high.alone, false)"))
+    return facing.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))).join(placed, ["unit", "block"])
 
 
 def near_copies(docs: DataFrame, text: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -306,22 +314,30 @@ def near_copies(docs: DataFrame, text: str = "text", least: float = SIMILARITY)
     """
     bodies = stage(docs.where(F.col(text).rlike(_HAS_WORD)).select(
         F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("body")).dropDuplicates(["node"]), "texts")
-    sign = F.pandas_udf(_signed, "bands array<long>, bytes binary")
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(bodies))
+    sign = F.pandas_udf(lambda texts: _signed(texts, common.value, least), "bands array<long>, bytes binary, units array<long>, size long")
     signed = stage(bodies.select("node", sign("body").alias("signed")).select("node", "signed.*"), "signatures")
-    rows = signed.select("node", F.posexplode("bands").alias("number", "band"))
-    shared = stage(rows.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-                   .where("hub != last").drop("last"), "shared-bands")
-    rows = stage(rows.join(shared, "band"), "texts-by-shared-band")
-    texts = stage(bodies.join(rows.select("node").distinct(), "node", "left_semi"), "candidate-texts")
+    banded = signed.select("node", F.posexplode("bands").alias("number", "band"))
+    shared = (banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
+              .where("hub != last").drop("last"))
+    rows = stage(banded.join(shared, "band"), "texts-by-shared-band")
     hubs = (rows.where("node != hub").groupBy("node", "hub").count()
             .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    close = stage(_verified(hubs.toDF("a", "b"), texts, least), "near-copies")
-    grouped = stage(_regrouped(rows, components(close), "node"), "grouped-texts")
+    close = stage(_verified(hubs.toDF("a", "b"), bodies, least), "near-copies")
+    found = components(close)
+    grouped = stage(_regrouped(rows, found, "node"), "grouped-texts")
+    discard(rows, found)
     apart = _of_mixed_bands(grouped).join(signed.select("node", "bytes"), "node")
-    met = stage(_verified(stage(_neighbours(apart), "neighbours"), texts, least)
-                .select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(), "groups-that-meet")
-    close = close.union(met)
-    return components(close.union(_all_links(bodies, components(close), least)))
+    neighbours = stage(_neighbours(apart), "neighbours")
+    discard(grouped)
+    met = stage(_verified(neighbours, bodies, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b")).distinct(),
+                "groups-that-meet")
+    found = components(close.union(met))
+    last = _all_links(signed, bodies, found, least)
+    discard(bodies, signed, neighbours, found)
+    roots = components(close.union(met).union(last))
+    discard(close, met, last)
+    return roots
 
 
 def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = SIMILARITY,
