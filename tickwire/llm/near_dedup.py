@@ -42,6 +42,9 @@ BANDS, ROWS = 28, 6
 # that is done is four standard errors below 0.8.
 REACH, NEAREST = 64, 4
 LEAST_ESTIMATE = 0.68
+# Below this share a pair is no near copy: at 0.8 it is seven standard errors away, so that one
+# link in a million million is lost.
+RULED_OUT = 0.58
 # Up to how many texts that share a shingle are paired one by one; more are compared in blocks, two
 # at a time and COLUMNS shingles at a time. A block has about BLOCK texts, or fewer long ones: a
 # text counts once more for every LONG shingles.
@@ -49,7 +52,7 @@ CROWD, BLOCK, COLUMNS, LONG = 32, 400, 4096, 2500
 # How many texts tell which shingles are common, and how many of those are remembered. Both
 # change only the order of shingles, so the work and not the result.
 COUNTED_TEXTS, COMMON = 20_000, 500_000
-BATCH = 50_000
+BATCH = 400_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -96,9 +99,10 @@ def _signed(texts: pd.Series, common: tuple[np.ndarray, np.ndarray], least: floa
         if waiting:
             places, sets = zip(*waiting)
             owners = np.repeat(np.arange(len(sets)), [len(hashes) for hashes, _ in sets])
-            rows = signatures(*map(np.concatenate, zip(*sets)), owners, BANDS * ROWS)
-            for place, own, row in zip(places, sets, _banded(rows)):
-                out[place] = (*row, _leading_units(own, common, least), int(own[1].sum()))
+            hashes, times = map(np.concatenate, zip(*sets))
+            rows = _banded(signatures(hashes, times, owners, BANDS * ROWS))
+            for place, row, units, own in zip(places, rows, _leading_units((hashes, times), owners, common, least), sets):
+                out[place] = (*row, units, int(own[1].sum()))
             waiting.clear()
 
     for place, text in enumerate(texts):
@@ -118,6 +122,19 @@ def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([similarity(cached(a), cached(b)) for a, b in zip(left, right)], dtype=float)
 
 
+def _estimated(left: pd.Series, right: pd.Series) -> pd.Series:
+    """The share of equal bytes in two signatures, which estimates their similarity."""
+    a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(len(side), -1) for side in (left, right))
+    return pd.Series((a == b).mean(axis=1) if len(a) else np.zeros(0))
+
+
+def _likely(pairs: DataFrame, signed: DataFrame) -> DataFrame:
+    """The pairs of ``a`` and ``b`` whose signatures don't rule out that they are near copies."""
+    return (pairs.join(signed.select(F.col("node").alias("a"), F.col("bytes").alias("left")), "a")
+            .join(signed.select(F.col("node").alias("b"), F.col("bytes").alias("right")), "b")
+            .where(F.pandas_udf(_estimated, "double")("left", "right") >= RULED_OUT).select(*pairs.columns))
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """The pairs of ``a`` and ``b`` whose texts overlap enough."""
     return (pairs.join(texts.select(F.col("node").alias("a"), F.col("body").alias("left")), "a")
@@ -200,8 +217,8 @@ def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that several of some texts have, in order, and how many texts that are."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for body in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingles(body.as_py())[0].view(np.int64))], ["shingle"])
+            found = np.concatenate([shingles(body)[0] for body in batch.column(0).to_pylist()])
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
 
     some = texts.sample(min(1.0, COUNTED_TEXTS / max(1, texts.count())), seed=1)
     found = (some.select("body").mapInArrow(each, "shingle long").groupBy("shingle").count().where("count > 1")
@@ -211,15 +228,20 @@ def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], counts[order]
 
 
-def _leading_units(bag: tuple[np.ndarray, np.ndarray], common: tuple[np.ndarray, np.ndarray], least: float) -> np.ndarray:
-    """The first units of a text in the common order: as many as it takes for two near copies to
-    share one."""
+def _leading_units(bags: tuple[np.ndarray, np.ndarray], owners: np.ndarray, common: tuple[np.ndarray, np.ndarray],
+                   least: float) -> list[np.ndarray]:
+    """The first units of each text in the common order: as many as it takes for two near copies to
+    share one. ``owners`` numbers the texts from 0 and tells which one a shingle is of."""
     hashes, counts = common
-    units, own = _units(bag)
-    at = np.searchsorted(hashes, own)
-    known = np.append(hashes, np.uint64(0))[at] == own
-    rank = np.where(known, np.append(counts, 0)[at], 0)
-    return units[np.lexsort((units, rank))[:len(units) - ceil(least * len(units) - 1e-6) + 1]].view(np.int64)
+    units, _ = _units(bags)
+    owner = np.repeat(owners, bags[1])
+    at = np.searchsorted(hashes, bags[0])
+    known = np.append(hashes, np.uint64(0))[at] == bags[0]
+    rank = np.repeat(np.where(known, np.append(counts, 0)[at], 0), bags[1])
+    units = units[np.lexsort((units, rank, owner))].view(np.int64)
+    sizes = np.bincount(owner)
+    starts = np.cumsum(sizes) - sizes
+    return [units[start:start + size - ceil(least * size - 1e-6) + 1] for start, size in zip(starts.tolist(), sizes.tolist())]
 
 
 def _links_in_block(bodies: list[bytes], roots: np.ndarray, least: float) -> list[tuple[int, int]]:
@@ -271,22 +293,23 @@ def _all_links(signed: DataFrame, texts: DataFrame, roots: DataFrame, least: flo
                .where("low != high").groupBy("n", "holders").agg(F.min("unit").alias("unit"), F.max("weight").alias("weight")).drop("holders"))
     units = stage(shared.join(holders, "unit"), "shingles-of-several-groups")
     discard(shared)
-    apart = stage(texts.join(units.select("node").distinct(), "node", "left_semi"), "texts-to-compare")
-
     few = units.where(F.col("n") <= CROWD)
     left, right = (few.select("unit", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size"))) for side in "ab")
-    pairs = stage(left.join(right, "unit").where("node_a < node_b and root_a != root_b")
-                  .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
-                  .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct(), "pairs-to-compare")
+    pairs = (left.join(right, "unit").where("node_a < node_b and root_a != root_b")
+             .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct())
+    pairs = stage(_likely(pairs, signed), "pairs-to-compare")
+    crowd = stage(_facing_blocks(units.where(F.col("n") > CROWD)), "blocks-to-compare")
+    met = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowd.select("node")).distinct()
+    apart = stage(texts.join(met, "node", "left_semi"), "texts-to-compare")
     links = _verified(pairs, apart, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_links_in_block(list(block.body), block.root.to_numpy(), least), columns=["a", "b"], dtype="int64")
 
-    crowded = (_facing_blocks(units.where(F.col("n") > CROWD)).join(apart, "node")
-               .groupBy("unit", "low", "high").applyInPandas(compare, "a long, b long"))
+    crowded = crowd.join(apart, "node").groupBy("unit", "low", "high").applyInPandas(compare, "a long, b long")
     met = stage(links.union(crowded).distinct(), "groups-that-meet")
-    discard(units, apart, pairs)
+    discard(units, apart, pairs, crowd)
     return met
 
 
@@ -323,7 +346,7 @@ def near_copies(docs: DataFrame, text: str = "text", least: float = SIMILARITY)
     rows = stage(banded.join(shared, "band"), "texts-by-shared-band")
     hubs = (rows.where("node != hub").groupBy("node", "hub").count()
             .groupBy("node").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub")))
-    close = stage(_verified(hubs.toDF("a", "b"), bodies, least), "near-copies")
+    close = stage(_verified(_likely(hubs.toDF("a", "b"), signed), bodies, least), "near-copies")
     found = components(close)
     grouped = stage(_regrouped(rows, found, "node"), "grouped-texts")
     discard(rows, found)
