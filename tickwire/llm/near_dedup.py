@@ -299,35 +299,46 @@ def _all_links(signed: DataFrame, texts: DataFrame, roots: DataFrame, least: flo
              .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct())
     pairs = stage(_likely(pairs, signed), "pairs-to-compare")
-    crowd = stage(_facing_blocks(units.where(F.col("n") > CROWD)), "blocks-to-compare")
+    crowd = units.where(F.col("n") > CROWD)
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowd.select("node")).distinct()
     apart = stage(texts.join(met, "node", "left_semi"), "texts-to-compare")
     links = _verified(pairs, apart, least).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame(_links_in_block(list(block.body), block.root.to_numpy(), least), columns=["a", "b"], dtype="int64")
-
-    crowded = crowd.join(apart, "node").groupBy("unit", "low", "high").applyInPandas(compare, "a long, b long")
+    blocks = stage(_blocks(crowd, apart), "blocks-to-compare")
+    crowded = _links_between_blocks(blocks, least)
     met = stage(links.union(crowded).distinct(), "groups-that-meet")
-    discard(units, apart, pairs, crowd)
+    discard(units, apart, pairs, blocks)
     return met
 
 
-def _facing_blocks(crowd: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of the texts that share a ``unit``, for each two blocks, ``low`` and
-    ``high``, that must be compared.
+def _blocks(crowd: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that share a ``unit``, in blocks of bounded size.
 
-    A large group has blocks of its own, which never face each other; smaller groups share blocks.
+    A group that is larger than a block has blocks of its own, marked by its root in ``alone``;
+    smaller groups share blocks.
     """
     groups = crowd.groupBy("unit", "root").agg(F.sum(1 + F.col("size") / LONG).alias("own"))
     alone = F.when(F.col("own") > BLOCK, F.col("root"))
     part = F.when(alone.isNotNull(), F.pmod(F.xxhash64("node"), F.ceil(F.col("own") / BLOCK))).otherwise(
         F.pmod(F.xxhash64("root", "unit"), F.ceil(F.col("weight") / BLOCK)))
-    placed = crowd.join(groups, ["unit", "root"]).select("unit", "node", "root", F.struct(alone.alias("alone"), part.alias("part")).alias("block"))
-    blocks = placed.select("unit", "block").distinct()
-    facing = (blocks.withColumnRenamed("block", "low").join(blocks.withColumnRenamed("block", "high"), "unit")
-              .where("low <= high and not coalesce(low.alone = high.alone, false)"))
-    return facing.withColumn("block", F.explode(F.array_distinct(F.array("low", "high")))).join(placed, ["unit", "block"])
+    return (crowd.join(groups, ["unit", "root"]).select("unit", "node", "root", alone.alias("alone"), part.alias("part"))
+            .join(texts, "node").groupBy("unit", "alone", "part").agg(F.collect_list("root").alias("roots"), F.collect_list("body").alias("bodies")))
+
+
+def _links_between_blocks(blocks: DataFrame, least: float) -> DataFrame:
+    """Links of each block with itself and with the others of its unit, but for blocks of one group."""
+    def compare(a: pd.Series, b: pd.Series, c: pd.Series, d: pd.Series) -> pd.Series:
+        links = [_links_in_block([*x, *(z if z is not None else ())], np.array([*w, *(y if y is not None else ())]), least)
+                 for w, x, y, z in zip(a, b, c, d)]
+        return pd.Series([[{"a": low, "b": high} for low, high in own] for own in links], dtype=object)
+
+    low, high = (blocks.select("unit", F.struct("alone", "part").alias(side), F.col("roots").alias(f"{side}_roots"),
+                               F.col("bodies").alias(f"{side}_bodies")) for side in ("low", "high"))
+    facing = low.join(high, "unit").where("low < high and not coalesce(low.alone = high.alone, false)")
+    within = low.where("low.alone is null").withColumns({"high_roots": F.lit(None).cast("array<long>"), "high_bodies": F.lit(None).cast("array<binary>")})
+    columns = ["low_roots", "low_bodies", "high_roots", "high_bodies"]
+    found = F.pandas_udf(compare, "array<struct<a:long,b:long>>")(*columns)
+    return facing.select(*columns).union(within.select(*columns)).select(F.explode(found).alias("link")).select("link.*")
 
 
 def near_copies(docs: DataFrame, text: str = "text", least: float = SIMILARITY) -> DataFrame:
