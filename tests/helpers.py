@@ -11,7 +11,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["listings", "universe_members", "vendor_history", "publish_requests",
-          "topic_messages", "consumer_commits", "daily_bars"]
+          "topic_messages", "consumer_commits", "daily_bars", "bar_loads", "vendor_series",
+          "corporate_actions"]
 
 
 def norm(value):

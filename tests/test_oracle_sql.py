@@ -8,11 +8,12 @@ from pathlib import Path
 import pytest
 
 import tickwire.plans
-from tickwire.plans import bar_reports, consumers, message_reports, topic_reports, vendor_reports
+from tickwire.plans import (bar_history, bar_reports, consumers, message_reports, price_history, topic_reports,
+                            vendor_reports)
 from helpers import diff_summary, duckdb_rows, norm_rows
 
 SQL_DIR = Path(tickwire.plans.__file__).parent / "sql"
-MODULES = [message_reports, topic_reports, consumers, bar_reports, vendor_reports]
+MODULES = [message_reports, topic_reports, consumers, bar_reports, vendor_reports, bar_history, price_history]
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwire.operators.status import ok_bars
-from tickwire.operators.vendor import current_vendor_records
+from tickwire.operators.vendor import current_vendor_records, request_days
 from tickwire.plans import inputs
 from tickwire.schemas import PRICE_FIELDS
 
@@ -64,3 +64,30 @@ def universe_index(history: DataFrame, members: DataFrame, series: str = "EQ") -
 
 def universe_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return universe_index(inputs.vendor_history(spark, tables_dir), inputs.read(spark, tables_dir, "universe_members"))
+
+
+# -- bars_known_at_request ----------------------------------------------------------
+
+def bars_known_at_request(requests: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each request's bars as the table of ``loads`` stood when it was made.
+
+    Of the rows of a symbol and day that were loaded by then, the one sent last counts. Requests
+    and loads go through one window per symbol and day, in order of time: a request meets the
+    newest version so far, and no pair of a request and a version is ever built.
+    """
+    version = ["sent_at", "row_id", "loaded_at", *PRICE_FIELDS]
+    request = ["request_id", "requested_at"]
+    asked = request_days(requests).where("symbol is not null").select(
+        "symbol", F.col("day").alias("date"), F.col("requested_at").alias("at"), F.struct(*request).alias("request"))
+    loaded = loads.where("symbol is not null and date is not null").select(
+        "symbol", "date", F.col("loaded_at").alias("at"), F.struct(*version).alias("version"))
+    # A row that was loaded at the very moment of a request is known to it.
+    so_far = Window.partitionBy("symbol", "date").orderBy("at", F.col("request").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    known = loaded.unionByName(asked, allowMissingColumns=True).withColumn("known", F.max("version").over(so_far))
+    return known.where("request is not null and known is not null").select(
+        "request.request_id", "date", "symbol", "request.requested_at", "known.row_id", "known.loaded_at",
+        *(f"known.{price}" for price in PRICE_FIELDS))
+
+
+def bars_known_at_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bars_known_at_request(inputs.read(spark, tables_dir, "publish_requests"), inputs.read(spark, tables_dir, "bar_loads"))
