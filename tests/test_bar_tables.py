@@ -11,7 +11,7 @@ from tickwire.operators.status import classify_messages
 from tickwire.plans import bar_reports, ingest, inputs, publish, topic_reports
 from tickwire.schemas import BAR_SCHEMA, MESSAGE_SCHEMA
 from tickwire.sources.tables import TableLayoutError, read_table
-from tickwire.sources.topic import read_topic
+from tickwire.sources.topic import read_topic, write_topic
 from tickwire.streaming import jobs, paced
 
 
@@ -113,3 +113,23 @@ def test_reconciliation_equals_a_plain_computation(spark, odd_dir):
     expected = [(*key, key in newest, key in topic, newest[key][2] if key in newest else None, topic.get(key)) for key in newest.keys() | topic.keys()]
     got = bar_reports.topic_vs_vendor_job(spark, odd_dir).drop("same").collect()
     assert norm_rows(got) == norm_rows(expected)
+
+
+def test_all_publishers_share_a_topic_folder(spark, scratch, small_dir):
+    history, members = inputs.vendor_history(spark, small_dir), inputs.read(spark, small_dir, "universe_members")
+    one = publish.publish_history(history, members).limit(1)
+    write_topic(one, f"{scratch}/topic", "bars.daily")
+    publish.publish_and_ingest(spark, one, scratch)
+    paced.stage_by_symbol(publish.lookback_history(history, members).limit(1), f"{scratch}/staging")
+    paced.release_paced(spark, f"{scratch}/staging", f"{scratch}/topic", f"{scratch}/checkpoint")
+    write_topic(one, f"{scratch}/topic", "bars.daily")
+    assert read_topic(spark, f"{scratch}/topic").count() == 4
+    assert jobs.drain_topic(spark, jobs.TopicStream(f"{scratch}/topic"), f"{scratch}/drained", f"{scratch}/drain").count() == 4
+
+
+def test_a_merge_keeps_rows_without_a_day(spark, scratch):
+    table = f"{scratch}/bars"
+    ingest.append_bars(spark, bars(spark, ("A", None, 1.0), ("A", 1, 1.0)), table)
+    ingest.upsert_bars(spark, bars(spark, ("B", None, 2.0), ("A", 1, 3.0)), table)
+    expected = bars(spark, ("A", None, 1.0), ("B", None, 2.0), ("A", 1, 3.0))
+    assert norm_rows(read_table(spark, table, BAR_SCHEMA).collect()) == norm_rows(expected.collect())

@@ -170,3 +170,28 @@ def test_only_changed_days_are_sent_again(spark, small_dir, scratch):
     again = run()
     assert len(again) == len(first) + 1 and sent().count() == len(again)
     assert [r["close"] for r in again if r["record_id"] == 10**9] == [1.5]
+
+
+def test_messages_without_offsets_leave_quarantine_once_mended(spark, scratch):
+    # A made-up message with a byte-order mark, as a topic folder holds it, next to one that can't be mended.
+    good = b'\xef\xbb\xbf{"symbol":"A","date":"2024-10-01","open":1,"high":1,"low":1,"close":1,"vwap":1}'
+    rows = [("t", None, None, good, "bad_json"), ("t", None, None, b"[]", "bad_json")]
+    append_table(spark, spark.createDataFrame(rows, QUARANTINE_SCHEMA), f"{scratch}/q", QUARANTINE_SCHEMA)
+    assert [upkeep.retry_quarantine(spark, f"{scratch}/q", f"{scratch}/b").count() for _ in range(2)] == [1, 0]
+    assert norm_rows(read_table(spark, f"{scratch}/q", QUARANTINE_SCHEMA).collect()) == norm_rows(rows[1:])
+    assert read_table(spark, f"{scratch}/b", BAR_SCHEMA).count() == 1
+
+
+def test_days_are_sent_once_the_lookback_reaches_them_and_a_repeated_batch_keeps_its_rows(spark, small_dir, scratch):
+    from tickwire.plans.publish import PublishParams
+    members = inputs.read(spark, small_dir, "universe_members")
+    history = inputs.vendor_history(spark, small_dir)
+    early = changes.publish_changes(spark, members, scratch, PublishParams(as_of=dt.date(2024, 10, 1)))
+    late = changes.publish_changes(spark, members, scratch, PublishParams(as_of=dt.date(2024, 10, 10)))
+    sent = lambda: read_topic(spark, f"{scratch}/topic").count()
+    early(history, 0)
+    before = sent()
+    early(history, 0)
+    assert sent() == before > 0 and spark.read.parquet(f"{scratch}/released/batch=000000").count() == before
+    late(history.limit(0), 1)
+    assert sent() > before

@@ -36,7 +36,7 @@ from tickwire.sources.tables import append_table, merge_by_key, read_table
 from tickwire.sources.topic import read_topic, write_topic
 
 
-# Every writer of a bar table lays it out by day.
+# Every writer of a bar table lays it out by the month of this column.
 BAR_PARTITION = ("date",)
 
 
@@ -140,7 +140,7 @@ def upsert_bars(spark: SparkSession, latest: DataFrame, bar_table: str, fmt: str
     """Replace every row of a (symbol, date) present in ``latest`` by that one bar.
 
     ``latest`` holds one bar per (symbol, date), e.g. the newest topic bars. The table
-    is partitioned by date and only the days in ``latest`` are rewritten. Running it
+    is partitioned by month and only the months in ``latest`` are rewritten. Running it
     twice with the same input leaves the table as after the first run.
     """
     merge_by_key(spark, latest.select(*BAR_FIELDS), bar_table, BAR_SCHEMA, ["symbol", "date"],

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +60,7 @@ def fill_missing_bars(spark: SparkSession, history: DataFrame, folder: str, seri
     Returns the bars that were added. Records with a NULL price end in quarantine.
     """
     current = current_vendor_records(history.where(F.col("CH_SERIES") == F.lit(series)))
+    current = current.where("CH_SYMBOL is not null")  # a record without a symbol would be missing for ever
     known = read_table(spark, f"{folder}/bars", BAR_SCHEMA).select(
         F.col("symbol").alias("CH_SYMBOL"), F.col("date").alias("day")).distinct()
     missing = current.join(known, ["CH_SYMBOL", "day"], "left_anti")
@@ -94,7 +97,10 @@ def ingest_since_commit(spark: SparkSession, messages: DataFrame, commits: str,
         F.coalesce("next_offset", "start_offset").alias("committed_offset")).collect(),
         "group_id string, topic string, partition int, start_offset long, messages long, ok_messages long, "
         "quarantined long, committed_offset long")
-    ingest(spark, unread, bar_table, quarantine_table)
+    # On a live topic more messages may have arrived; they are left to the next run.
+    counted = reduce(or_, ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"]) & (F.col("offset") < r["committed_offset"])
+                           for r in report.collect()), F.lit(False))
+    ingest(spark, unread.where(counted), bar_table, quarantine_table)
     append_table(spark, report.select("group_id", *PARTITION, "committed_offset", F.current_timestamp().alias("committed_at"),
                                       F.lit(None).cast("string").alias("metadata")), commits, COMMIT_SCHEMA)
     return report
@@ -118,25 +124,30 @@ def repaired_messages(quarantine: DataFrame) -> DataFrame:
     """Quarantined messages that are valid bars once two known faults are mended.
 
     A byte-order mark before the payload is dropped, and a date written day first is
-    turned round. Each message is then judged again by the usual rules.
+    turned round. Each message is then judged again by the usual rules. ``payload`` is its value as
+    it was quarantined.
     """
     value = F.when(F.substring("value", 1, 3) == F.lit(_MARK), F.substring("value", 4, 1 << 30)).otherwise(F.col("value"))
     turned = F.regexp_replace(value.cast("string"), _DAY_FIRST, '$1$4-$3-$2"').cast("binary")
     mendable = quarantine.where(F.col("status").isin(BAD_JSON, BAD_DATE)).select(
-        *MESSAGE_ID, F.col("status").alias("old_status"), turned.alias("value"))
-    return ok_bars(classify_messages(mendable)).select(*MESSAGE_ID, "old_status", *BAR_FIELDS)
+        *MESSAGE_ID, F.col("status").alias("old_status"), F.col("value").alias("payload"), turned.alias("value"))
+    return ok_bars(classify_messages(mendable)).select(*MESSAGE_ID, "old_status", *BAR_FIELDS, "payload")
 
 
 def retry_quarantine(spark: SparkSession, quarantine_table: str, bar_table: str) -> DataFrame:
-    """Append the bars of mended messages and leave only the others in quarantine."""
+    """Append the bars of mended messages and leave only the others in quarantine.
+
+    Messages of a topic folder have no partition or offset, so their payload tells them apart.
+    """
     staging = f"{run_folder(spark, 'quarantine-retry')}/repaired"
     quarantine = read_table(spark, quarantine_table, QUARANTINE_SCHEMA)
     repaired = repaired_messages(quarantine)
     repaired.write.parquet(staging)
     repaired = spark.read.schema(repaired.schema).parquet(staging)
     append_bars(spark, repaired.select(*BAR_FIELDS), bar_table)
-    replace_table(spark, quarantine.join(repaired, MESSAGE_ID, "left_anti"), quarantine_table, QUARANTINE_SCHEMA)
-    return repaired
+    same = reduce(and_, (quarantine[c].eqNullSafe(repaired[c]) for c in MESSAGE_ID), quarantine["value"] == repaired["payload"])
+    replace_table(spark, quarantine.join(repaired, same, "left_anti"), quarantine_table, QUARANTINE_SCHEMA)
+    return repaired.drop("payload")
 
 
 def quarantine_retry_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 A table is a folder of files in a Spark file format (Parquet by default), or a table of
 the session's catalog when it is addressed by a name without a slash. Every writer of a
-table must use one layout: bar tables are partitioned by date, side tables are not. An
-append checks layout, columns and types before it writes anything, because Spark itself
+table must use one layout: bar tables are partitioned by the month of their date and sorted by
+date inside, side tables are not. Months keep files few and large; a filter on days still skips
+most of a file. An append checks layout, columns and types before it writes anything, because Spark itself
 would accept any of them and lose rows later.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return spark.catalog.tableExists(path) if is_named(path) else storage.has_data_files(spark, path)
 
 
+def month_column(column: str) -> str:
+    """The folder column that holds the month of a partitioned table's date ``column``."""
+    return f"{column}_month"
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType,
                fmt: str = "parquet") -> DataFrame:
     """Read a table with its declared schema, columns in schema order.
@@ -55,14 +61,14 @@ def read_table(spark: SparkSession, path: str, schema: StructType,
 def check_layout(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Refuse a folder that another kind of writer laid out.
 
-    A partitioned table must have nothing but partition folders, any other none; and the
+    A partitioned table must have nothing but folders of months, any other none; and the
     files of a stream's own table count only if its log lists them, so batch rows added
     there would never be read.
     """
     names = storage.entries(spark, path)
     if "_spark_metadata" in names:
         raise TableLayoutError(f"table at {path} is written by a stream; nothing was written")
-    wanted = partition_by[0] if partition_by else None
+    wanted = month_column(partition_by[0]) if partition_by else None
     for name in names:
         column = name.split("=")[0] if "=" in name else None
         if not name.startswith((".", "_")) and column != wanted:
@@ -83,15 +89,14 @@ def append_table(spark: SparkSession, batch: DataFrame, path: str, schema: Struc
 
     Rows are only ever added: nothing is merged, updated or removed. A batch whose
     columns or types differ from the table, or a table of another layout, is refused
-    before anything is written. Rows are gathered by partition value, and large values
-    split over several files, so an append adds few files to each partition.
+    before anything is written. ``partition_by`` names date columns. Rows are gathered by their
+    month, and large months split over several files, so an append adds few files to each.
     """
     check_schema(batch, schema)
     if table_exists(spark, path):
         existing = (spark.table(path) if is_named(path) else spark.read.format(fmt).load(path)).schema
-        # A partition column's type is read off its folder names, so only its name counts.
-        own = {**_shape(existing), **{c: _shape(schema)[c] for c in partition_by if c in existing.names}}
-        if own != _shape(schema):
+        months = set(map(month_column, partition_by))
+        if {name: kind for name, kind in _shape(existing).items() if name not in months} != _shape(schema):
             raise SchemaMismatchError(
                 f"table at {path} has columns {_shape(existing)}, expected {_shape(schema)}")
     if not is_named(path):
@@ -101,11 +106,13 @@ def append_table(spark: SparkSession, batch: DataFrame, path: str, schema: Struc
 
 def _writer(rows: DataFrame, schema: StructType, fmt: str, partition_by: Sequence[str], mode: str, path: str) -> None:
     rows = rows.select(*[f.name for f in schema.fields])
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
+    months = [month_column(column) for column in partition_by]
+    if months:
+        rows = (rows.withColumns({month: F.trunc(column, "month") for month, column in zip(months, partition_by)})
+                .hint("rebalance", *months).sortWithinPartitions(*months, *partition_by))
     writer = rows.write.mode(mode).format(fmt).option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if months:
+        writer = writer.partitionBy(*months)
     writer.saveAsTable(path) if is_named(path) else writer.save(path)
 
 
@@ -114,7 +121,7 @@ def replace_table(spark: SparkSession, rows: DataFrame, path: str, schema: Struc
     """Replace a table folder's rows by ``rows``, which may be read from the table itself.
 
     They are complete in a staging folder before the table is touched. Of a partitioned
-    table only the partitions that ``rows`` has are replaced.
+    table only the months that ``rows`` has are replaced, each as a whole.
     """
     check_schema(rows, schema)
     check_layout(spark, path, partition_by)
@@ -125,22 +132,24 @@ def replace_table(spark: SparkSession, rows: DataFrame, path: str, schema: Struc
     storage.drop_run_folder(spark, staging)
 
 
-def _touched_values(updates: DataFrame, column: str) -> list:
-    """Distinct partition values an update touches (bounded by the calendar for days)."""
-    return [r[0] for r in updates.select(column).distinct().collect()]
+def _in_months_of(updates: DataFrame, column: str) -> Column:
+    """A condition on a table's folders: the months that ``updates`` touch (bounded by the calendar)."""
+    months = [r[0] for r in updates.select(F.trunc(column, "month")).distinct().collect()]
+    folder = F.col(month_column(column))
+    return folder.isin([m for m in months if m]) | (folder.isNull() & F.lit(None in months))
 
 
 def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: StructType,
                  keys: Sequence[str], partition_column: str = "date",
                  order: Sequence[str] | None = None, fmt: str = "parquet") -> None:
-    """Merge ``updates`` into a table folder partitioned by ``partition_column``.
+    """Merge ``updates`` into a table folder partitioned by the month of ``partition_column``.
 
     Without ``order`` every table row whose key is in ``updates`` is replaced by the
     update row (all repeats of it). With ``order`` the row that sorts last by those
     columns wins, whether it was already in the table or arrives now; that makes a
     replayed update a no-op. Rows with other keys, including NULL keys, are kept.
 
-    Only the partitions the update touches are read and rewritten (dynamic partition
+    Only the months the update touches are read and rewritten (dynamic partition
     overwrite). Updates and merged rows are first written to a staging folder, so both
     are computed once and the rewrite never reads the files it replaces. ``updates``
     must hold one row per key.
@@ -155,10 +164,9 @@ def merge_by_key(spark: SparkSession, updates: DataFrame, path: str, schema: Str
         if not table_exists(spark, path):
             _writer(updates, schema, fmt, [partition_column], "append", path)
             return
-        touched = _touched_values(updates, partition_column)
-        if not touched:
+        if updates.isEmpty():
             return
-        current = read_table(spark, path, schema, fmt).where(F.col(partition_column).isin(touched))
+        current = spark.read.schema(schema).format(fmt).load(path).where(_in_months_of(updates, partition_column)).select(*columns)
         if order is None:
             kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
             merged = kept.select(*columns).unionByName(updates.select(*columns))

@@ -34,9 +34,16 @@ def read_topic(spark: SparkSession, path: str, *, file_glob: str | None = None,
         return (spark.read.format("kafka").options(**(span | _broker_options(topics, options)))
                 .load().select(*MESSAGE_COLUMNS))
     reader = spark.read.schema(MESSAGE_SCHEMA).options(**(options or {}))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.format(fmt).load(path).select(*MESSAGE_COLUMNS)
+    return _message_files(reader, file_glob).format(fmt).load(path).select(*MESSAGE_COLUMNS)
+
+
+def _message_files(reader, file_glob: str | None):
+    """Set which files of a topic folder a reader takes.
+
+    Publishers may keep each run's or release's messages in a folder of their own, next to those
+    that append files, so all folders below count and none of their names are columns.
+    """
+    return reader.option("pathGlobFilter", file_glob) if file_glob else reader.option("recursiveFileLookup", "true")
 
 
 def _broker_options(topics: str | None, options: Mapping[str, str] | None) -> dict[str, str]:
@@ -58,8 +65,7 @@ def read_topic_stream(spark: SparkSession, path: str, *, file_glob: str | None =
         return (spark.readStream.format("kafka").options(**(start | _broker_options(topics, options)))
                 .load().select(*MESSAGE_COLUMNS))
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {}))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
+    reader = _message_files(reader, file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.format(fmt).load(path).select(*MESSAGE_COLUMNS)

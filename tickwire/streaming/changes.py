@@ -28,23 +28,28 @@ SENT_SCHEMA = StructType([StructField("CH_SYMBOL", StringType()), StructField("d
 def publish_changes(spark: SparkSession, members: DataFrame, folder: str, params: PublishParams):
     """A micro-batch handler that sends the universe's changed days to ``folder``/topic.
 
-    ``folder``/current keeps the current record of each symbol and day over all runs, and
-    ``folder``/sent the record last sent. The sent records are noted last, and a batch's
-    messages have a folder of their own, so a repeated batch replaces what it sent before.
+    ``folder``/current keeps the current record of every symbol and day over all runs, whether or
+    not it is wanted yet, so a day is sent once the lookback reaches it. ``folder``/sent has the
+    record last sent. What a batch sends is settled in ``folder``/released before it is noted as
+    sent; a repeated batch sends just that again, into the same folder of the topic.
     """
     current, sent = f"{folder}/current", f"{folder}/sent"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         symbols = vendor.universe_symbols(members, params.universe, params.as_of)
-        news = vendor.lookback_records(batch, symbols, params.as_of, params.lookback_days, params.series)
+        news = vendor.current_vendor_records(batch.where(F.col("CH_SERIES") == params.series))
         merge_by_key(spark, news.select(*CURRENT_SCHEMA.names), current, CURRENT_SCHEMA, DAY_KEY,
                      partition_column="day", order=["updated_at", "record_id"])
-        changed = read_table(spark, current, CURRENT_SCHEMA).join(
-            read_table(spark, sent, SENT_SCHEMA), [*DAY_KEY, "record_id"], "left_anti")
+        as_of = F.lit(params.as_of)
+        in_window = F.col("day").between(F.date_sub(as_of, params.lookback_days), as_of)
+        wanted = read_table(spark, current, CURRENT_SCHEMA).where(in_window).join(
+            symbols.withColumnRenamed("symbol", "CH_SYMBOL"), "CH_SYMBOL", "left_semi")
+        changed = wanted.join(read_table(spark, sent, SENT_SCHEMA).where(in_window), [*DAY_KEY, "record_id"], "left_anti")
         prices = [F.col(column).alias(name) for name, column in VENDOR_PRICE_COLUMNS.items()]
         rows = record_messages(changed, extra=[*map(F.col, [*DAY_KEY, "record_id"]), *prices])
         release = f"{folder}/released/batch={batch_id:06d}"
-        rows.write.mode("overwrite").parquet(release)
+        if not storage.exists(spark, f"{release}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(release)
         rows = spark.read.schema(rows.schema).parquet(release)
         if not rows.isEmpty():
             message_frame(rows, DAILY_TOPIC).write.mode("overwrite").parquet(f"{folder}/topic/batch={batch_id:06d}")
