@@ -15,6 +15,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def running_sums(numbers: Column) -> Column:
+    """Each element plus all before it, for an array of up to 2 ** 31 integers.
+
+    Sums over 1, 2, 4 and more elements are built from those over half as many, so an array of n
+    elements takes n log n steps. Appending one sum at a time would copy the array n times.
+    """
+    reaches = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda reach: reach < F.size(numbers))
+    return F.aggregate(reaches, numbers, lambda sums, reach: F.transform(
+        sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0))))
+
+
 def match_spans(text: Column, pattern: str | Column, keep: Callable[[Column], Column] | None = None) -> Column:
     """Start and end, in code points, of the leftmost non-overlapping matches of a pattern.
 
@@ -22,20 +33,19 @@ def match_spans(text: Column, pattern: str | Column, keep: Callable[[Column], Co
     ``keep`` tells which matches count; the others are still passed over as a whole.
     """
     pattern = pattern if isinstance(pattern, Column) else F.lit(pattern)
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
-                          F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
-
-    def step(state: Column, piece: Column) -> Column:
-        return let(state["at"] + F.length(piece["gap"]), lambda start: let(
-            start + F.coalesce(F.length(piece["match"]), F.lit(0)), lambda end: F.struct(
-                end.alias("at"),
-                F.when(piece["match"].isNotNull() & (keep(piece["match"]) if keep else F.lit(True)),
-                       F.array_append(state["found"], F.struct(start.alias("start"), end.alias("end"))))
-                .otherwise(state["found"]).alias("found"))))
-
-    start = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
-    return F.when(F.regexp_like(text, pattern),
-                  F.aggregate(pieces, start, step, lambda state: state["found"])).otherwise(no_spans())
+    matches = F.regexp_extract_all(text, pattern, F.lit(0))
+    # The gap after the last match has none to go with and tells nothing about places.
+    pieces = F.arrays_zip(matches.alias("match"), F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)).alias("gap"))
+
+    def spans(pieces: Column) -> Column:
+        ends = running_sums(F.transform(pieces, lambda piece: F.length(piece["gap"]) + F.length(piece["match"])))
+        placed = let(ends, lambda ends: F.transform(pieces, lambda piece, at: F.struct(
+            piece["match"].alias("match"), F.get(ends, at).alias("end"))))
+        kept = F.filter(placed, lambda piece: keep(piece["match"])) if keep else placed
+        return F.transform(kept, lambda piece: F.struct(
+            (piece["end"] - F.length(piece["match"])).alias("start"), piece["end"].alias("end")))
+
+    return F.when(F.regexp_like(text, pattern), let(pieces, spans)).otherwise(no_spans())
 
 
 def no_spans() -> Column:

@@ -154,4 +154,6 @@ def dedup_lines(docs: DataFrame, text: str = "text", **options) -> DataFrame:
 
 
 def without_lines(text: Column, numbers: Column) -> Column:
-    return F.array_join(F.filter(F.split(text, "\n"), lambda line, at: ~F.array_contains(numbers, at)), "\n")
+    """``text`` without the lines of the given numbers, in time linear in both."""
+    return F.when(text.isNotNull(), let(F.split(text, "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda at: F.get(lines, at)), "\n")))
