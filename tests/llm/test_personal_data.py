@@ -66,6 +66,17 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
     assert texts[100] == rows[6][1] and texts[None] == "Kowalska alone stays"
 
 
+def test_contact_blocks_give_names_away(spark):
+    # Made-up pages: each is a text of its own, but the contact lines are the same on all.
+    block = "Zofia Kowalska\n+1 (499) 555-6503\noffice"
+    docs = spark.createDataFrame([(i, f"page {chr(97 + i) * 3} on boats\n{block}") for i in range(5)]
+                                 + [(9 + i, "copied once Brandt 4.3.2.1") for i in range(5)]
+                                 + [(100 + i, f"page on boats, office {i}") for i in range(300)], "doc_id long, text string")
+    assert {(r["entity"], r["term"]) for r in revealing_terms(docs).collect()} == {
+        ("+1 (499) 555-6503", "zofia"), ("+1 (499) 555-6503", "kowalska")}
+    assert sanitise(docs).where("doc_id = 0").first()["text"] == "page aaa on boats\n \n[phone]\noffice"
+
+
 def test_columns_and_rows_are_kept(spark):
     docs = spark.createDataFrame([(1, "a@b.c", 5, "x"), (1, "a@b.c", 5, "x"), (None, None, None, None)],
                                  "doc_id long, text string, terms int, personal string")

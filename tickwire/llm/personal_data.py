@@ -6,7 +6,8 @@ information with the entity, as a share of the entity's own information, tells h
 term gives it away: 1 means that seeing the term is as good as seeing the entity. Terms at or
 above ``DISCLOSURE`` are removed from the documents that hold the entity.
 
-The counts behind it are of distinct lines, so copies of a page don't make a term telling.
+Terms count where they stand near the entity, on its own line or on those around it. The counts
+are of distinct texts: a contact block on many pages tells, exact copies of one page don't.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from tickwire.llm.expressions import (SPANS, described, let, match_spans, named_
 from tickwire.llm.staging import new_name, stage
 
 DISCLOSURE = 0.9
-MIN_LINES = 3
+MIN_TEXTS = 3
+NEARBY = 100  # characters before and after an entity
 
 # Possessive quantifiers and the look-behinds keep these linear on long runs; \\G lets a match
 # start right where the last one ended.
@@ -56,37 +58,55 @@ def _values(line: Column) -> Column:
     return F.array_distinct(F.concat(*(of(kind, pattern) for kind, pattern in _PATTERNS.items())))
 
 
-def _terms(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(line), F.lit(_TERM), F.lit(0)))
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TERM), F.lit(0)))
 
 
-def _without_values(line: Column) -> Column:
+def _without_values(text: Column) -> Column:
     for pattern in _PATTERNS.values():
-        line = F.regexp_replace(line, pattern, " ")
-    return line
+        text = F.regexp_replace(text, pattern, " ")
+    return text
+
+
+def _mentions(text: Column) -> Column:
+    """``entity`` and the text ``beside`` it, for each piece of personal data in a text.
+
+    What stands beside it ends at the next value of its kind and holds whole words only.
+    """
+    def of(kind: str, pattern: str) -> Column:
+        def beside(gaps: Column, at: Column) -> Column:
+            before = F.regexp_replace(F.right(F.concat(F.lit(" "), F.get(gaps, at)), F.lit(NEARBY)), r"^\p{L}+", "")
+            after = F.regexp_replace(F.left(F.concat(F.get(gaps, at + 1), F.lit(" ")), F.lit(NEARBY)), r"\p{L}+$", "")
+            return F.concat_ws(" ", before, after)
+
+        found = let(F.split(text, pattern, -1), lambda gaps: F.transform(
+            F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
+            lambda value, at: F.struct(value.alias("entity"), beside(gaps, at).alias("beside"))))
+        return F.filter(found, lambda mention: _CHECKS[kind](mention["entity"])) if kind in _CHECKS else found
+
+    return F.concat(*(F.when(F.regexp_like(text, F.lit(pattern)), of(kind, pattern)).otherwise(
+        F.array().cast("array<struct<entity:string,beside:string>>")) for kind, pattern in _PATTERNS.items()))
 
 
 def revealing_terms(docs: DataFrame, text: str = "text", disclosure: float = DISCLOSURE,
-                    min_lines: int = MIN_LINES) -> DataFrame:
+                    min_texts: int = MIN_TEXTS) -> DataFrame:
     """``entity``, ``term`` and ``share`` of each term that gives an entity away.
 
-    Both must stand together in at least ``min_lines`` distinct lines; fewer say nothing.
+    Both must stand together in at least ``min_texts`` distinct texts; fewer say nothing.
     """
-    lines = docs.select(F.explode(F.array_distinct(F.split(text, "\n"))).alias("line"))
-    mentions = lines.where(F.col("line").rlike(r"@|[0-9]{2}|[0-9][.]")).select(
-        F.xxhash64("line").alias("place"), F.explode(_values(F.col("line"))).alias("entity"), "line"
-    ).dropDuplicates(["entity", "place"])
-    mentions = stage(mentions, "personal-data-lines")
-    recurring = mentions.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= min_lines)
+    place = F.xxhash64(text).alias("place")
+    mentions = stage(docs.select(place, F.explode(_mentions(F.col(text))).alias("mention")).select("place", "mention.*"),
+                     "personal-data-mentions")
+    recurring = mentions.groupBy("entity").agg(F.count_distinct("place").alias("n_entity")).where(F.col("n_entity") >= min_texts)
     together = stage(
         mentions.join(recurring, "entity")
-        .select("entity", "n_entity", F.explode(_terms(_without_values(F.col("line")))).alias("term"))
+        .select("entity", "n_entity", "place", F.explode(_terms(_without_values(F.col("beside")))).alias("term")).distinct()
         .groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= min_lines), "terms-beside-personal-data")
+        .where(F.col("n_both") >= min_texts), "terms-beside-personal-data")
     terms = together.select("term").distinct()
-    known = (lines.select(F.xxhash64("line").alias("place"), F.explode(_terms(F.col("line"))).alias("term"))
+    known = (docs.select(place, F.explode(_terms(F.col(text))).alias("term"))
              .join(terms, "term").groupBy("term").agg(F.approx_count_distinct("place").alias("n_term")))
-    total = 0 if together.isEmpty() else lines.agg(F.approx_count_distinct(F.xxhash64("line"))).first()[0]
+    total = 0 if together.isEmpty() else docs.agg(F.approx_count_distinct(F.xxhash64(text))).first()[0]
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
     share = F.log(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both"))) / information
     return together.join(known, "term").where(information > 0).select(
@@ -94,7 +114,7 @@ def revealing_terms(docs: DataFrame, text: str = "text", disclosure: float = DIS
 
 
 def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", into: str = "personal",
-                       disclosure: float = DISCLOSURE, min_lines: int = MIN_LINES) -> DataFrame:
+                       disclosure: float = DISCLOSURE, min_texts: int = MIN_TEXTS) -> DataFrame:
     """``docs`` with a struct column ``into``: spans by kind, and those of revealing terms.
 
     The kinds are ``email``, ``ip``, ``card``, ``phone`` and ``term``. A span has its start and
@@ -102,7 +122,7 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     none, count as parts of one document: a term is removed from all of them. Repeated rows and
     further columns are kept.
     """
-    revealing = stage(revealing_terms(docs, text, disclosure, min_lines), "revealing-terms")
+    revealing = stage(revealing_terms(docs, text, disclosure, min_texts), "revealing-terms")
     held = docs.select(F.col(doc_id).alias("doc"), F.explode(_values(F.col(text))).alias("entity"))
     terms = new_name(docs, "terms")
     own = stage(held.join(revealing, "entity").groupBy("doc").agg(

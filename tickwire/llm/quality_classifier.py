@@ -1,29 +1,30 @@
 """Score documents by two classifiers that teach each other.
 
 One classifier reads what a text says, the other how its page looks: host, language, length,
-lines and the mix of characters. In each round either one labels the documents of a pool that
-it is surest of, and the other learns from them. A last, small model is fitted on labelled
-documents that neither has seen; it calibrates both views and combines them.
+lines and the mix of characters. In each round either one scores every unlabelled document and
+passes on those that it is surest of, and the other learns from them. A last, small model is
+fitted on labelled documents that neither has seen; it calibrates both views and combines them.
 
-Fitting uses a bounded sample, ``MAX_LABELLED`` labelled documents and a pool of
-``MAX_POOL`` others, on one machine. Every document is then scored.
+Texts become numbered features once, in Spark's tasks. Fitting takes at most ``MAX_LABELLED``
+labelled documents and what the rounds pass on, as features, on one machine.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwire.llm.staging import discard, stage
+
 MAX_LABELLED = 6000
-MAX_POOL = 3000
-MAX_WORDS = 50_000
 ROUNDS = 3
 # Of either label, how many documents a view labels for the other in a round, and how sure it
 # must be. One view cannot see all that the other does, so few are passed on.
@@ -33,7 +34,10 @@ HELD_OUT = 4  # every fourth labelled document
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
 _UPPER, _LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 _DIGITS, _MARKS = b"0123456789", b"!\"#$%&'()*+-/:;<=>?@[\\]^_`{|}~"
-_SHAPES, _NAMES = 8, 256
+_SHAPES, _NAMES, _WORDS = 8, 256, 1 << 18
+_FEATURES = "words array<int>, page array<int>, page_values array<float>"
+_SEEN = pa.schema([("words", pa.list_(pa.int32())), ("page", pa.list_(pa.int32())), ("page_values", pa.list_(pa.float32()))])
+_TAUGHT = pa.schema([("copy", pa.int64()), ("pupil", pa.int32()), ("good", pa.float64()), *_SEEN])
 
 
 @dataclass
@@ -45,10 +49,12 @@ class Rows:
     sizes: np.ndarray
 
     @classmethod
-    def of(cls, rows: Sequence[tuple[Sequence[int], Sequence[float]]]) -> Rows:
-        return cls(np.concatenate([np.asarray(f, np.int64) for f, _ in rows] or [np.zeros(0, np.int64)]),
-                   np.concatenate([np.asarray(v, float) for _, v in rows] or [np.zeros(0)]),
-                   np.array([len(f) for f, _ in rows], np.int64))
+    def of(cls, features: pa.ListArray, values: pa.ListArray | None = None) -> Rows:
+        """From a column of feature numbers; each has value 1 unless values are given."""
+        numbers = features.flatten().to_numpy(zero_copy_only=False)
+        return cls(numbers, np.ones(len(numbers)) if values is None else
+                   values.flatten().to_numpy(zero_copy_only=False).astype(float),
+                   features.value_lengths().to_numpy(zero_copy_only=False))
 
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.sizes)), self.sizes)
@@ -79,19 +85,25 @@ class Logistic:
         good = np.bincount(rows.features, labels[owners], size) + 1
         bad = np.bincount(rows.features, 1 - labels[owners], size) + 1
         telling = np.log(good / (labels.sum() + 2)) - np.log(bad / ((1 - labels).sum() + 2))
+        telling[good + bad < 5] = 0  # seen less than three times
         self.weights[:] = 0
         self.fit(Rows(rows.features, rows.values * telling[rows.features], rows.sizes), labels)
         self.weights[:-1] *= telling
         return self
 
     def fit(self, rows: Rows, labels: np.ndarray, steps: int = 150, rate: float = 0.05) -> Logistic:
-        mean, square, owners = np.zeros_like(self.weights), np.zeros_like(self.weights), rows.owners()
+        # Only features that occur get a weight, so the steps run over those alone.
+        used, features = np.unique(rows.features, return_inverse=True)
+        weights, owners = np.append(self.weights[used], self.weights[-1]), rows.owners()
+        mean, square = np.zeros_like(weights), np.zeros_like(weights)
         for step in range(1, steps + 1):
-            error = (_sigmoid(self.margin(rows)) - labels) / len(labels)
-            slope = np.append(np.bincount(rows.features, error[owners] * rows.values, len(self.weights) - 1), error.sum())
-            slope[:-1] += self.penalty * self.weights[:-1]
+            margin = weights[-1] + np.bincount(owners, weights[features] * rows.values, len(labels))
+            error = (_sigmoid(margin) - labels) / len(labels)
+            slope = np.append(np.bincount(features, error[owners] * rows.values, len(used)), error.sum())
+            slope[:-1] += self.penalty * weights[:-1]
             mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
-            self.weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+            weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        self.weights[used], self.weights[-1] = weights[:-1], weights[-1]
         return self
 
 
@@ -106,28 +118,40 @@ def _shape(text: str, host: str | None, lang: str | None) -> tuple[list[int], li
     return [*range(_SHAPES), *dict.fromkeys(names)], [*values, *[0.3] * len(set(names))]
 
 
-def _words(text: str) -> set[str]:
-    """The text's words and runs of marks."""
-    return set(_TOKEN.findall(text.lower()))
+def _words(text: str) -> list[int]:
+    """Hashed numbers of the text's distinct words and runs of marks."""
+    return list({crc32(word.encode("utf-8", "replace")) % _WORDS for word in set(_TOKEN.findall(text.lower()))})
+
+
+def describe(texts: pd.Series, hosts: pd.Series, langs: pd.Series) -> pd.DataFrame:
+    """The features of documents for both views."""
+    pages = [_shape(*page) for page in zip(texts, hosts, langs)]
+    return pd.DataFrame({"words": [_words(text) for text in texts], "page": [names for names, _ in pages],
+                         "page_values": [values for _, values in pages]})
+
+
+def _rows(features: pa.Table | pa.RecordBatch) -> tuple[Rows, Rows]:
+    """What the text view and the page view see."""
+    words, page, values = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c
+                           for c in map(features.column, ("words", "page", "page_values")))
+    return Rows.of(words), Rows.of(page, values)
 
 
 class QualityModel:
     """Both views and what combines them."""
 
-    def __init__(self, texts: Sequence[str]):
-        held = Counter(word for text in texts for word in _words(text))
-        common = [word for word, n in held.most_common(MAX_WORDS) if n > 2]
-        self.vocabulary = {word: i for i, word in enumerate(common)}
-        self.views = Logistic(len(common), 1e-4), Logistic(_SHAPES + _NAMES, 1e-4)
+    def __init__(self) -> None:
+        self.views = Logistic(_WORDS, 1e-4), Logistic(_SHAPES + _NAMES, 1e-4)
         self.joint = Logistic(2, 1e-3)
 
-    def rows(self, texts: Sequence[str], hosts: Sequence[str | None], langs: Sequence[str | None]) -> tuple[Rows, Rows]:
-        known = self.vocabulary.get
-        words = []
-        for text in texts:
-            own = [i for i in map(known, _words(text)) if i is not None]
-            words.append((own, np.ones(len(own))))
-        return Rows.of(words), Rows.of([_shape(*page) for page in zip(texts, hosts, langs)])
+    def learn(self, rows: tuple[Rows, Rows], labels: tuple[np.ndarray, np.ndarray]) -> None:
+        """Fit each view on the rows that have a label for it."""
+        for fit, own, target in zip((self.views[0].fit_telling, self.views[1].fit), rows, labels):
+            on = ~np.isnan(target)
+            fit(own.take(on), target[on])
+
+    def calibrate(self, rows: tuple[Rows, Rows], labels: np.ndarray) -> None:
+        self.joint.fit(_pair([view.margin(own) for view, own in zip(self.views, rows)]), labels, steps=400)
 
     def scores(self, rows: tuple[Rows, Rows]) -> np.ndarray:
         """Of each document: by its text, by its page, and by both."""
@@ -140,52 +164,69 @@ def _pair(margins: list[np.ndarray]) -> Rows:
     return Rows(np.tile([0, 1], len(values)), values.reshape(-1), np.full(len(values), 2))
 
 
-def co_train(sample: pd.DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
-    """Fit on rows of ``text``, ``host``, ``lang`` and ``good``, which is null in the pool.
+def surest(unlabelled: DataFrame, model: QualityModel, taught: pa.Table | None) -> pa.Table:
+    """The documents that either view is surest of, out of all unlabelled ones.
+
+    Returns their ``copy`` and features with the ``pupil``, the view that is to learn them, and
+    the label as ``good``. Equal texts count as one document. A pupil learns each only once.
+    """
+    shared = unlabelled.sparkSession.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            by_text, by_page, _ = shared.value.scores(_rows(batch)).T
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("copy"), batch.column("host_copy"), pa.array(by_text), pa.array(by_page)],
+                ["copy", "host_copy", "by_text", "by_page"])
+
+    scored = (unlabelled.drop("id").mapInArrow(score, "copy long, host_copy long, by_text double, by_page double")
+              .groupBy("copy").agg(F.min(F.struct("host_copy", "by_text", "by_page")).alias("first")).select("copy", "first.*"))
+    choices = F.array(*(F.struct(F.lit(pupil).alias("pupil"), F.lit(good).alias("good"),
+                                 (F.col(by) if good else 1 - F.col(by)).alias("chance"))
+                        for pupil, by in ((0, "by_page"), (1, "by_text")) for good in (0.0, 1.0)))
+    sure = scored.select("copy", "host_copy", F.inline(choices)).where(F.col("chance") > SURE)
+    for pupil in (0, 1) if taught else ():
+        known = [row["copy"] for row in taught.select(["copy", "pupil"]).to_pylist() if row["pupil"] == pupil]
+        sure = sure.where((F.col("pupil") != pupil) | ~F.col("copy").isin(known))
+    best = Window.partitionBy("pupil", "good").orderBy(F.desc("chance"), "copy")
+    picked = sure.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PICKED).drop("place", "chance")
+    picked = picked.toArrow()  # at most PICKED for each pupil and label
+    features = (unlabelled.drop("id").where(F.col("copy").isin(picked["copy"].to_pylist())
+                                            & F.col("host_copy").isin(picked["host_copy"].to_pylist()))
+                .dropDuplicates(["copy", "host_copy"]).toArrow())
+    return pa.Table.from_pandas(picked.to_pandas().merge(features.to_pandas(), on=["copy", "host_copy"]), _TAUGHT, preserve_index=False)
+
+
+def co_train(labelled: pa.Table, unlabelled: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
+    """Fit on the features of labelled documents, with ``good``, and of all unlabelled ones.
 
     None if the labelled rows are not of both kinds.
     """
-    known = sample.good.notna().to_numpy()
-    labels = sample.good.fillna(0.5).to_numpy(float)
-    if len(set(labels[known])) < 2:
+    labels = labelled["good"].to_numpy()
+    if len(set(labels)) < 2:
         return None
-    held_out = known & (np.cumsum(known) % HELD_OUT == 0)
-    if len(set(labels[held_out])) < 2:
-        held_out = known
-    model = QualityModel(list(sample.text))
-    rows = model.rows(list(sample.text), list(sample.host), list(sample.lang))
-    learnt = [np.where(known & (~held_out | (held_out == known).all()), labels, np.nan) for _ in rows]
+    held_out = np.arange(1, len(labels) + 1) % HELD_OUT == 0
+    seen = ~held_out
+    if len(set(labels[held_out])) < 2 or len(set(labels[seen])) < 2:
+        held_out = seen = np.ones(len(labels), bool)
+    features = labelled.select(["words", "page", "page_values"])
+    model, taught = QualityModel(), None
     for turn in range(rounds + 1):
-        for fit, own, target in zip((model.views[0].fit_telling, model.views[1].fit), rows, learnt):
-            on = ~np.isnan(target)
-            fit(own.take(on), target[on])
-        if turn == rounds:
-            break
-        chances = [_sigmoid(view.margin(own)) for view, own in zip(model.views, rows)]
-        for target, chance in zip(learnt, reversed(chances)):
-            free = np.flatnonzero(~known & np.isnan(target))
-            order = free[np.argsort(chance[free], kind="stable")]
-            for label, picked in ((0.0, order[:PICKED]), (1.0, order[-PICKED:])):
-                target[picked[np.abs(chance[picked] - label) < 1 - SURE]] = label
-    margins = [view.margin(own)[held_out] for view, own in zip(model.views, rows)]
-    model.joint.fit(_pair(margins), labels[held_out], steps=400)
+        known = features.filter(pa.array(seen))
+        if taught is None:
+            rows, targets = known, (labels[seen], labels[seen])
+        else:
+            rows = pa.concat_tables([known, taught.select(features.column_names)], promote_options="permissive")
+            pupil, good = taught["pupil"].to_numpy(), taught["good"].to_numpy()
+            targets = tuple(np.append(labels[seen], np.where(pupil == view, good, np.nan)) for view in (0, 1))
+        model.learn(_rows(rows), targets)
+        if turn < rounds:
+            news = surest(unlabelled, model, taught)
+            taught = news if taught is None else pa.concat_tables([taught, news])
+    model.calibrate(_rows(features.filter(pa.array(held_out))), labels[held_out])
     return model
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, doc_id: str, text: str, host: str, lang: str,
-                    good: str) -> pd.DataFrame:
-    """A bounded sample of labelled documents and of others, chosen by a hash of their ids."""
-    order = F.xxhash64("id")
-    labelled = labels.select(F.col(doc_id).alias("id"), F.col(good).cast("double").alias("good")).dropna().dropDuplicates(["id"])
-    chosen = labelled.orderBy(order, "id").limit(MAX_LABELLED)
-    pool = (docs.select(F.col(doc_id).alias("id")).join(labelled, "id", "left_anti").dropna()
-            .distinct().orderBy(order, "id").limit(MAX_POOL).withColumn("good", F.lit(None).cast("double")))
-    texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(text, F.lit("")).alias("text"),
-                        F.col(host).alias("host"), F.col(lang).alias("lang"))
-    picked = texts.join(F.broadcast(chosen.union(pool)), "id").dropDuplicates(["id"])
-    return picked.toPandas().sort_values("id", ignore_index=True)
-
-
 def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source",
                   lang: str = "lang", good: str = "good", least: float = 0.5) -> DataFrame:
     """``docs`` with ``text_score``, ``page_score``, ``score`` and ``kept``.
@@ -195,7 +236,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     they are not of both kinds there is nothing to learn: scores are null and all is kept.
     Columns of ``docs`` with these names are replaced; repeated rows are kept.
     """
-    model = co_train(training_sample(docs, labels, doc_id, text, host, lang, good))
+    page = F.coalesce(text, F.lit("")), F.col(host), F.col(lang)
+    features = F.pandas_udf(describe, _FEATURES)
+    described = stage(docs.select(
+        F.col(doc_id).alias("id"), F.xxhash64(page[0]).alias("copy"), F.xxhash64(host, lang).alias("host_copy"),
+        features(*page).alias("features")).select("id", "copy", "host_copy", "features.*"), "document-features")
+    known = labels.select(F.col(doc_id).alias("id"), F.col(good).cast("double").alias("good")).dropna().groupBy("id").agg(
+        F.min("good").alias("good"))
+    chosen = known.join(described.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(MAX_LABELLED)
+    labelled = described.join(F.broadcast(chosen), "id").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").toArrow()
+    model = co_train(labelled, described.join(known.select("id"), "id", "left_anti"))
+    discard(described)
     if model is None:
         nothing = F.lit(None).cast("double")
         return docs.withColumns({"text_score": nothing, "page_score": nothing, "score": nothing, "kept": F.lit(True)})
@@ -203,10 +254,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 
     @F.pandas_udf("text_score double, page_score double, score double")
     def score(texts: pd.Series, hosts: pd.Series, langs: pd.Series) -> pd.DataFrame:
-        found = [shared.value.scores(shared.value.rows(*(list(c[at:at + 256]) for c in (texts, hosts, langs))))
-                 for at in range(0, len(texts), 256)]
-        return pd.DataFrame(np.concatenate(found or [np.zeros((0, 3))]), columns=["text_score", "page_score", "score"])
+        rows = _rows(pa.RecordBatch.from_pandas(describe(texts, hosts, langs), _SEEN, preserve_index=False))
+        return pd.DataFrame(shared.value.scores(rows), columns=["text_score", "page_score", "score"])
 
-    scored = docs.withColumn("score", score(F.coalesce(text, F.lit("")), F.col(host), F.col(lang)))
+    scored = docs.withColumn("score", score(*page))
     return scored.withColumns({"text_score": F.col("score.text_score"), "page_score": F.col("score.page_score"),
                                "score": F.col("score.score"), "kept": F.col("score.score") >= least})
