@@ -143,3 +143,10 @@ def test_previous_message_across_buckets_matches_a_plain_window(spark, odd_dir,
     prev = {(r["topic"], r["partition"], r["offset"]): r["previous_offset"] for r in paired.collect()}
     for p, a in zip(rows, rows[1:]):
         assert prev[a[:3]] == (p[2] if p[:2] == a[:2] else None)
+
+
+def test_requested_days_are_not_broadcast(spark, small_dir, capsys):
+    from tickwire.plans.vendor_reports import history_for_requests
+    history_for_requests(inputs.read(spark, small_dir, "publish_requests"), inputs.vendor_history(spark, small_dir)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

@@ -114,9 +114,10 @@ def match_requests(requests: DataFrame, current: DataFrame) -> DataFrame:
     """One row per (request, matched current record).
 
     A request matches current records of exactly its symbol and series (a NULL series
-    matches nothing) whose day lies within its bounds.
+    matches nothing) whose day lies within its bounds. Both sides are shuffled: a small
+    table of requests may ask for very many days, too many to broadcast.
     """
     asked = request_days(requests.where(F.col("series").isNotNull()))
-    return asked.join(
+    return asked.hint("merge").join(
         current.withColumnRenamed("CH_SYMBOL", "symbol").withColumnRenamed("CH_SERIES", "series"),
         ["symbol", "series", "day"], "inner")
