@@ -150,3 +150,12 @@ def test_requested_days_are_not_broadcast(spark, small_dir, capsys):
     history_for_requests(inputs.read(spark, small_dir, "publish_requests"), inputs.vendor_history(spark, small_dir)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_fetched_answers_are_handed_over_in_bounded_batches():
+    # Invented requests and answers for the test.
+    requests = pd.DataFrame({"request_id": range(200), "run_id": 1, "symbol": "A", "series": "EQ",
+                             "start_date": "01-01-2024", "end_date": "31-12-2024"})
+    answer = pd.DataFrame({"CH_TIMESTAMP": ["2024-01-02"] * 250})
+    sizes = [len(part) for part in publish._fetch_partition(lambda *_: answer.copy())(iter([requests]))]
+    assert sum(sizes) == 200 * 250 and max(sizes) <= publish.HELD_ROWS + 250

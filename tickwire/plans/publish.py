@@ -147,6 +147,8 @@ def history_to_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # fetch(symbol, series, start_date, end_date) -> pandas frame with vendor columns.
 Fetch = Callable[[str, str, str, str], pd.DataFrame]
+# From how many fetched rows on a task hands them over, so that it never holds many answers.
+HELD_ROWS = 10_000
 
 _VENDOR_FIELDS = [f for f in VENDOR_SCHEMA.fields if f.name not in ("record_id", "CH_SYMBOL",
                                                                      "CH_SERIES", "updated_at")]
@@ -163,8 +165,8 @@ def _fetch_partition(fetch: Fetch):
     vendor_names = [f.name for f in _VENDOR_FIELDS]
 
     def run(batches):
+        out, held = [], 0
         for requests in batches:
-            out = []
             for req in requests.itertuples(index=False):
                 base = {"request_id": req.request_id, "run_id": req.run_id,
                         "symbol": req.symbol, "series": req.series}
@@ -177,8 +179,12 @@ def _fetch_partition(fetch: Fetch):
                     out.append(rows)
                 except Exception as exc:
                     out.append(pd.DataFrame([{**base, "error": f"{type(exc).__name__}: {exc}"}]))
-            if out:
-                yield _conform(pd.concat(out, ignore_index=True).reindex(columns=names))
+                held += len(out[-1]) + 1  # an empty answer takes room, too
+                if held >= HELD_ROWS:
+                    yield _conform(pd.concat(out, ignore_index=True).reindex(columns=names))
+                    out, held = [], 0
+        if out:
+            yield _conform(pd.concat(out, ignore_index=True).reindex(columns=names))
 
     return run
 
