@@ -1,12 +1,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickwire.llm import queries
-from tickwire.llm.quality_classifier import score_quality
+from tickwire.llm.quality_classifier import QualityModel, score_quality, unlabelled_scores
 
 
 def test_held_out_accuracy(spark):
@@ -42,3 +43,14 @@ def test_odd_rows(spark):
     untaught = score_quality(docs, labels.limit(0)).collect()
     assert len(untaught) == 44 and all(r["kept"] and r["score"] is None for r in untaught)
     assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def test_features_are_not_shuffled_to_leave_out_labelled_documents(spark, capsys):
+    described = spark.createDataFrame([(i, i // 2, 0, [i], [0], [0.5]) for i in range(8)],
+                                      "id long, copy long, host_copy long, words array<int>, page array<int>, page_values array<float>")
+    scores = unlabelled_scores(described, spark.createDataFrame([(0,), (2,), (3,)], "id long").hint("merge"), QualityModel())
+    assert sorted(r["copy"] for r in scores.collect()) == [0, 2, 3]
+    capsys.readouterr()
+    scores.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert shuffled and not any("words" in columns for columns in shuffled)

@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickwire.llm.staging import discard, stage
 
@@ -164,41 +165,50 @@ def _pair(margins: list[np.ndarray]) -> Rows:
     return Rows(np.tile([0, 1], len(values)), values.reshape(-1), np.full(len(values), 2))
 
 
-def surest(unlabelled: DataFrame, model: QualityModel, taught: pa.Table | None) -> pa.Table:
-    """The documents that either view is surest of, out of all unlabelled ones.
+def unlabelled_scores(described: DataFrame, known: DataFrame, model: QualityModel) -> DataFrame:
+    """What each view says of every ``copy`` among the documents whose ``id`` is not ``known``.
 
-    Returns their ``copy`` and features with the ``pupil``, the view that is to learn them, and
-    the label as ``good``. Equal texts count as one document. A pupil learns each only once.
+    Labelled documents are left out after scoring, so that scores are shuffled and not features.
     """
-    shared = unlabelled.sparkSession.sparkContext.broadcast(model)
+    shared = described.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_text, by_page, _ = shared.value.scores(_rows(batch)).T
             yield pa.RecordBatch.from_arrays(
-                [batch.column("copy"), batch.column("host_copy"), pa.array(by_text), pa.array(by_page)],
-                ["copy", "host_copy", "by_text", "by_page"])
+                [*(batch.column(name) for name in keys), pa.array(by_text), pa.array(by_page)], [*keys, "by_text", "by_page"])
+
+    keys = ["id", "copy", "host_copy"]
+    schema = StructType([*(described.schema[name] for name in keys), *(StructField(by, DoubleType()) for by in ("by_text", "by_page"))])
+    return (described.mapInArrow(score, schema).join(known.select("id"), "id", "left_anti")
+            .groupBy("copy").agg(F.min(F.struct("host_copy", "by_text", "by_page")).alias("first")).select("copy", "first.*"))
+
 
-    scored = (unlabelled.drop("id").mapInArrow(score, "copy long, host_copy long, by_text double, by_page double")
-              .groupBy("copy").agg(F.min(F.struct("host_copy", "by_text", "by_page")).alias("first")).select("copy", "first.*"))
+def surest(described: DataFrame, known: DataFrame, model: QualityModel, taught: pa.Table | None) -> pa.Table:
+    """The documents that either view is surest of, out of all whose ``id`` is not ``known``.
+
+    Returns their ``copy`` and features with the ``pupil``, the view that is to learn them, and
+    the label as ``good``. Equal texts count as one document. A pupil learns each only once.
+    """
+    scored = unlabelled_scores(described, known, model)
     choices = F.array(*(F.struct(F.lit(pupil).alias("pupil"), F.lit(good).alias("good"),
                                  (F.col(by) if good else 1 - F.col(by)).alias("chance"))
                         for pupil, by in ((0, "by_page"), (1, "by_text")) for good in (0.0, 1.0)))
     sure = scored.select("copy", "host_copy", F.inline(choices)).where(F.col("chance") > SURE)
     for pupil in (0, 1) if taught else ():
-        known = [row["copy"] for row in taught.select(["copy", "pupil"]).to_pylist() if row["pupil"] == pupil]
-        sure = sure.where((F.col("pupil") != pupil) | ~F.col("copy").isin(known))
+        learnt = [row["copy"] for row in taught.select(["copy", "pupil"]).to_pylist() if row["pupil"] == pupil]
+        sure = sure.where((F.col("pupil") != pupil) | ~F.col("copy").isin(learnt))
     best = Window.partitionBy("pupil", "good").orderBy(F.desc("chance"), "copy")
     picked = sure.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PICKED).drop("place", "chance")
     picked = picked.toArrow()  # at most PICKED for each pupil and label
-    features = (unlabelled.drop("id").where(F.col("copy").isin(picked["copy"].to_pylist())
+    features = (described.drop("id").where(F.col("copy").isin(picked["copy"].to_pylist())
                                             & F.col("host_copy").isin(picked["host_copy"].to_pylist()))
                 .dropDuplicates(["copy", "host_copy"]).toArrow())
     return pa.Table.from_pandas(picked.to_pandas().merge(features.to_pandas(), on=["copy", "host_copy"]), _TAUGHT, preserve_index=False)
 
 
-def co_train(labelled: pa.Table, unlabelled: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
-    """Fit on the features of labelled documents, with ``good``, and of all unlabelled ones.
+def co_train(labelled: pa.Table, described: DataFrame, known: DataFrame, rounds: int = ROUNDS) -> QualityModel | None:
+    """Fit on the features of labelled documents, with ``good``, and of all whose ``id`` is not ``known``.
 
     None if the labelled rows are not of both kinds.
     """
@@ -212,16 +222,16 @@ def co_train(labelled: pa.Table, unlabelled: DataFrame, rounds: int = ROUNDS) ->
     features = labelled.select(["words", "page", "page_values"])
     model, taught = QualityModel(), None
     for turn in range(rounds + 1):
-        known = features.filter(pa.array(seen))
+        first = features.filter(pa.array(seen))
         if taught is None:
-            rows, targets = known, (labels[seen], labels[seen])
+            rows, targets = first, (labels[seen], labels[seen])
         else:
-            rows = pa.concat_tables([known, taught.select(features.column_names)], promote_options="permissive")
+            rows = pa.concat_tables([first, taught.select(features.column_names)], promote_options="permissive")
             pupil, good = taught["pupil"].to_numpy(), taught["good"].to_numpy()
             targets = tuple(np.append(labels[seen], np.where(pupil == view, good, np.nan)) for view in (0, 1))
         model.learn(_rows(rows), targets)
         if turn < rounds:
-            news = surest(unlabelled, model, taught)
+            news = surest(described, known, model, taught)
             taught = news if taught is None else pa.concat_tables([taught, news])
     model.calibrate(_rows(features.filter(pa.array(held_out))), labels[held_out])
     return model
@@ -245,7 +255,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
         F.min("good").alias("good"))
     chosen = known.join(described.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").limit(MAX_LABELLED)
     labelled = described.join(F.broadcast(chosen), "id").dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").toArrow()
-    model = co_train(labelled, described.join(known.select("id"), "id", "left_anti"))
+    model = co_train(labelled, described, known)
     discard(described)
     if model is None:
         nothing = F.lit(None).cast("double")
