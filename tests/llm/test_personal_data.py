@@ -83,3 +83,11 @@ def test_columns_and_rows_are_kept(spark):
     assert [sorted(map(str, f(docs).columns)) for f in (find_personal_data, sanitise)] == [sorted(docs.columns)] * 2
     assert sanitise(docs).count() == 3
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_terms_are_counted_before_they_are_joined(spark, capsys):
+    # Made-up contact lines. A join with the texts' terms would give a row for every text that has one.
+    docs = spark.createDataFrame([(i, f"{chr(97 + i) * 4} write to Zofia zofia@example.com") for i in range(5)], "doc_id long, text string")
+    revealing_terms(docs).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"(?:Join|Product) ", plan)) == 1

@@ -103,10 +103,12 @@ def revealing_terms(docs: DataFrame, text: str = "text", disclosure: float = DIS
         .select("entity", "n_entity", "place", F.explode(_terms(_without_values(F.col("beside")))).alias("term")).distinct()
         .groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both"))
         .where(F.col("n_both") >= min_texts), "terms-beside-personal-data")
-    terms = together.select("term").distinct()
+    if together.isEmpty():
+        return together.select("entity", "term", F.lit(None).cast("double").alias("share"))
+    # Counted before the join: that meets each term once, not once for every text that has it.
     known = (docs.select(place, F.explode(_terms(F.col(text))).alias("term"))
-             .join(terms, "term").groupBy("term").agg(F.approx_count_distinct("place").alias("n_term")))
-    total = 0 if together.isEmpty() else docs.agg(F.approx_count_distinct(F.xxhash64(text))).first()[0]
+             .groupBy("term").agg(F.approx_count_distinct("place").alias("n_term")))
+    total = docs.agg(F.approx_count_distinct(F.xxhash64(text))).first()[0]
     information = F.log(F.lit(float(total)) / F.col("n_entity"))
     share = F.log(F.col("n_both") * total / (F.col("n_entity") * F.greatest("n_term", "n_both"))) / information
     return together.join(known, "term").where(information > 0).select(
