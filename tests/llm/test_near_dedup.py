@@ -11,7 +11,7 @@ import pytest
 from tickwire.llm import queries
 from tickwire.llm.bagminhash import signatures
 from tickwire.llm.components import components
-from tickwire.llm.near_dedup import group_near_copies, keep_one_of_each
+from tickwire.llm.near_dedup import _sharing_pairs, group_near_copies, keep_one_of_each
 
 
 def bag(text: str | None) -> Counter:
@@ -103,3 +103,10 @@ def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(1, 40)] + [(100, 100 + i) for i in range(1, 50)] + [(-5, 149), (7, 7)]
     found = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 1 for i in range(2, 41)} | {i: -5 for i in range(100, 150)}
+
+
+def test_pairs_whose_first_shared_shingle_stands_too_late_are_not_compared(spark):
+    rows = [(7, 1, 1, 100, 15), (7, 2, 2, 100, 0), (8, 3, 3, 100, 11), (8, 4, 4, 100, 11), (9, 5, 5, 80, 0), (9, 6, 6, 100, 20)]
+    units = spark.createDataFrame(rows, "unit long, node long, root long, size long, at int")
+    # 100 and 100 need 89 in common; 80 and 100 need 80.
+    assert sorted((r["a"], r["b"]) for r in _sharing_pairs(units, 0.8).collect()) == [(3, 4), (5, 6)]

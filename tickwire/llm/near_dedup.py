@@ -49,9 +49,10 @@ RULED_OUT = 0.58
 # at a time and COLUMNS shingles at a time. A block has about BLOCK texts, or fewer long ones: a
 # text counts once more for every LONG shingles.
 CROWD, BLOCK, COLUMNS, LONG = 32, 400, 4096, 2500
-# How many texts tell which shingles are common, and how many of those are remembered. Both
-# change only the order of shingles, so the work and not the result.
-COUNTED_TEXTS, COMMON = 20_000, 500_000
+# Which share of the texts, and how many at least, tell which shingles are common, and how many of
+# those are remembered. They change only the order of shingles, so the work and not the result. A
+# fixed number of texts would miss shingles that ever more texts share as the corpus grows.
+COUNTED_SHARE, COUNTED_TEXTS, COMMON = 0.1, 20_000, 2_000_000
 BATCH = 400_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -220,9 +221,10 @@ def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
             found = np.concatenate([shingles(body)[0] for body in batch.column(0).to_pylist()])
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["shingle"])
 
-    some = texts.sample(min(1.0, COUNTED_TEXTS / max(1, texts.count())), seed=1)
-    found = (some.select("body").mapInArrow(each, "shingle long").groupBy("shingle").count().where("count > 1")
-             .orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow())
+    some = texts.sample(min(1.0, max(COUNTED_SHARE, COUNTED_TEXTS / max(1, texts.count()))), seed=1)
+    counted = stage(some.select("body").mapInArrow(each, "shingle long").groupBy("shingle").count().where("count > 1"), "common-shingles")
+    found = counted.orderBy(F.desc("count"), "shingle").limit(COMMON).toArrow()
+    discard(counted)
     hashes, counts = found.column(0).to_numpy().view(np.uint64), found.column(1).to_numpy()
     order = np.argsort(hashes)
     return hashes[order], counts[order]
@@ -277,28 +279,37 @@ def _links_in_block(bodies: list[bytes], roots: np.ndarray, least: float) -> lis
     return links
 
 
+def _sharing_pairs(units: DataFrame, least: float) -> DataFrame:
+    """Pairs of different groups that share a ``unit`` and may overlap enough by where it stands.
+
+    The first unit that two texts share has all others behind it, so what follows it in either
+    text limits how much they can have in common.
+    """
+    left, right = (units.select("unit", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size", "at"))) for side in "ab")
+    behind = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
+    return (left.join(right, "unit").where("node_a < node_b and root_a != root_b")
+            .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
+            .where(behind >= (F.col("size_a") + F.col("size_b")) * (least / (1 + least)) - 1e-6)
+            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct())
+
+
 def _all_links(signed: DataFrame, texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
     """Pairs ``a``, ``b`` of groups that join all groups with near copies of each other.
 
     ``signed`` has the leading units of each text, ``roots`` the group of each that is not its own.
-    Units that the same texts share are looked at once.
+    Units that the same texts share are looked at once, where the first of them stands.
     """
-    units = signed.select("node", F.explode("units").alias("unit"), "size")
+    units = signed.select("node", F.posexplode("units").alias("at", "unit"), "size")
     several = (units.groupBy("unit").agg(F.min("node").alias("low"), F.max("node").alias("high"))
                .where("low != high").select("unit"))
     shared = stage(_regrouped(units.join(several, "unit"), roots, "node"), "shared-shingles")
     weight = F.sum(1 + F.col("size") / LONG).alias("weight")
     holders = (shared.groupBy("unit").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), weight,
-                                          F.bit_xor(F.xxhash64("node")).alias("holders"))
-               .where("low != high").groupBy("n", "holders").agg(F.min("unit").alias("unit"), F.max("weight").alias("weight")).drop("holders"))
+                                          F.min_by("at", "node").alias("at"), F.bit_xor(F.xxhash64("node")).alias("holders"))
+               .where("low != high").groupBy("n", "holders").agg(F.min_by("unit", F.struct("at", "unit")).alias("unit"), F.max("weight").alias("weight")).drop("holders"))
     units = stage(shared.join(holders, "unit"), "shingles-of-several-groups")
     discard(shared)
-    few = units.where(F.col("n") <= CROWD)
-    left, right = (few.select("unit", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size"))) for side in "ab")
-    pairs = (left.join(right, "unit").where("node_a < node_b and root_a != root_b")
-             .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
-             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct())
-    pairs = stage(_likely(pairs, signed), "pairs-to-compare")
+    pairs = stage(_likely(_sharing_pairs(units.where(F.col("n") <= CROWD), least), signed), "pairs-to-compare")
     crowd = units.where(F.col("n") > CROWD)
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowd.select("node")).distinct()
     apart = stage(texts.join(met, "node", "left_semi"), "texts-to-compare")
