@@ -11,7 +11,7 @@ import pytest
 from tickwire.llm import queries
 from tickwire.llm.bagminhash import signatures
 from tickwire.llm.components import components
-from tickwire.llm.near_dedup import _sharing_pairs, group_near_copies, keep_one_of_each
+from tickwire.llm.near_dedup import _sharing_pairs, _with_likely_partner, group_near_copies, keep_one_of_each
 
 
 def bag(text: str | None) -> Counter:
@@ -110,3 +110,13 @@ def test_pairs_whose_first_shared_shingle_stands_too_late_are_not_compared(spark
     units = spark.createDataFrame(rows, "unit long, node long, root long, size long, at int")
     # 100 and 100 need 89 in common; 80 and 100 need 80.
     assert sorted((r["a"], r["b"]) for r in _sharing_pairs(units, 0.8).collect()) == [(3, 4), (5, 6)]
+
+
+def test_unlike_texts_that_share_a_shingle_are_left_out(spark):
+    """However many texts share a shingle, only those that may be near copies are compared."""
+    pick = random.Random(5)
+    rows = [(7, i, i, 100, 0, *(pick.getrandbits(64) - 2**63 for _ in range(3))) for i in range(200)]
+    rows.append((7, 200, 200, 100, 0, rows[3][5] ^ 0b1011, *rows[3][6:]))
+    rows.append((7, 201, 4, 100, 0, *rows[4][5:]))  # of the same group as its partner
+    units = spark.createDataFrame(rows, "unit long, node long, root long, size long, at int, bits0 long, bits1 long, bits2 long")
+    assert sorted(r["node"] for r in _with_likely_partner(units, 0.8).collect()) == [3, 200]

@@ -11,21 +11,23 @@ each other, and compared with the most similar ones there.
 
 Signatures are a matter of chance, so they only save work: an exact search then finds all links
 between the groups so far. If all shingles are put in one order, two near copies share one of
-the first fifth of their shingles. The order starts with rare ones, which few texts share. Where
-many do, their texts are compared in blocks of bounded size, each with all blocks of other groups.
+the first fifth of their shingles. The order starts with rare ones, which few texts share. As a
+corpus grows, ever more unlike texts share one, so a text stays with a shingle only if the bits of
+its signature allow a near copy there. Where many texts are left, they are compared in blocks of
+bounded size, each with all blocks of other groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from math import ceil
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickwire.llm.bagminhash import mix, signatures
@@ -45,6 +47,9 @@ LEAST_ESTIMATE = 0.68
 # Below this share a pair is no near copy: at 0.8 it is seven standard errors away, so that one
 # link in a million million is lost.
 RULED_OUT = 0.58
+# The same by one bit of each value: near copies differ in 17 of 168, unlike texts in 84. And in how
+# many parts shingles are looked at, one after the other, so that only one is on disk at a time.
+BITS_APART, PARTS = 48, 6
 # Up to how many texts that share a shingle are paired one by one; more are compared in blocks, two
 # at a time and COLUMNS shingles at a time. A block has about BLOCK texts, or fewer long ones: a
 # text counts once more for every LONG shingles.
@@ -78,22 +83,24 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(common / max(1, a[1].sum() + b[1].sum() - common))
 
 
-def _banded(values: np.ndarray) -> list[tuple[list[int], bytes]]:
-    """For each signature a hash of every band, and a byte of every value."""
+def _banded(values: np.ndarray) -> list[tuple[list[int], bytes, list[int]]]:
+    """For each signature a hash of every band, and a byte and a bit of every value."""
     values = mix(values)
     keys = np.tile(np.arange(BANDS, dtype=np.uint64), (len(values), 1))
     for step in range(ROWS):
         keys = mix(keys * _FACTOR + values[:, step::ROWS])
-    return list(zip(keys.view(np.int64).tolist(), map(np.ndarray.tobytes, values.astype(np.uint8))))
+    bits = np.zeros((len(values), 24), np.uint8)
+    bits[:, :BANDS * ROWS // 8] = np.packbits(values.astype(np.uint8) & 1, axis=1)
+    return list(zip(keys.view(np.int64).tolist(), map(np.ndarray.tobytes, values.astype(np.uint8)), bits.view(np.int64).tolist()))
 
 
 def _signed(texts: pd.Series, common: tuple[np.ndarray, np.ndarray], least: float) -> pd.DataFrame:
-    """``bands`` and ``bytes`` of each text's signature, its leading ``units`` and the ``size`` of
-    its multiset; None for a text without words.
+    """``bands``, ``bytes`` and ``bits`` of each text's signature, its leading ``units`` and the
+    ``size`` of its multiset; None for a text without words.
 
     Signatures are made for many texts at a time, up to ``BATCH`` shingles or one text.
     """
-    out: list = [(None,) * 4] * len(texts)
+    out: list = [(None,) * 5] * len(texts)
     waiting, size = [], 0
 
     def flush() -> None:
@@ -115,7 +122,7 @@ def _signed(texts: pd.Series, common: tuple[np.ndarray, np.ndarray], least: floa
             flush()
             size = 0
     flush()
-    return pd.DataFrame(out, columns=["bands", "bytes", "units", "size"])
+    return pd.DataFrame(out, columns=["bands", "bytes", "bits", "units", "size"])
 
 
 def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -279,18 +286,34 @@ def _links_in_block(bodies: list[bytes], roots: np.ndarray, least: float) -> lis
     return links
 
 
-def _sharing_pairs(units: DataFrame, least: float) -> DataFrame:
-    """Pairs of different groups that share a ``unit`` and may overlap enough by where it stands.
+def _may_overlap(least: float) -> Column:
+    """Whether rows ``a`` and ``b`` of one unit are of different groups that may overlap enough by
+    where it stands.
 
     The first unit that two texts share has all others behind it, so what follows it in either
     text limits how much they can have in common.
     """
-    left, right = (units.select("unit", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "root", "size", "at"))) for side in "ab")
-    behind = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
-    return (left.join(right, "unit").where("node_a < node_b and root_a != root_b")
-            .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least - 1e-6)
-            .where(behind >= (F.col("size_a") + F.col("size_b")) * (least / (1 + least)) - 1e-6)
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "root_a", "root_b").distinct())
+    size_a, size_b = F.col("a.size"), F.col("b.size")
+    behind = F.least(size_a - F.col("a.at"), size_b - F.col("b.at"))
+    return ((F.col("a.unit") == F.col("b.unit")) & (F.col("a.root") != F.col("b.root"))
+            & (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * least - 1e-6)
+            & (behind >= (size_a + size_b) * (least / (1 + least)) - 1e-6))
+
+
+def _sharing_pairs(units: DataFrame, least: float) -> DataFrame:
+    """Pairs of different groups that share a ``unit`` and may overlap enough by where it stands."""
+    return (units.alias("a").join(units.alias("b"), _may_overlap(least) & (F.col("a.node") < F.col("b.node")))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.root").alias("root_a"), F.col("b.root").alias("root_b")).distinct())
+
+
+def _with_likely_partner(units: DataFrame, least: float) -> DataFrame:
+    """The rows of ``units`` that have a likely near copy of another group at the same unit.
+
+    However many texts share a unit, there are no more rows than before.
+    """
+    apart = sum((F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(3)), F.lit(0))
+    found = units.alias("a").join(units.alias("b"), _may_overlap(least) & (apart <= BITS_APART), "left_semi")
+    return found.select("unit", "node", "root", "size", "at")
 
 
 def _all_links(signed: DataFrame, texts: DataFrame, roots: DataFrame, least: float) -> DataFrame:
@@ -299,16 +322,18 @@ def _all_links(signed: DataFrame, texts: DataFrame, roots: DataFrame, least: flo
     ``signed`` has the leading units of each text, ``roots`` the group of each that is not its own.
     Units that the same texts share are looked at once, where the first of them stands.
     """
-    units = signed.select("node", F.posexplode("units").alias("at", "unit"), "size")
-    several = (units.groupBy("unit").agg(F.min("node").alias("low"), F.max("node").alias("high"))
-               .where("low != high").select("unit"))
-    shared = stage(_regrouped(units.join(several, "unit"), roots, "node"), "shared-shingles")
+    bits = [F.col("bits")[i].alias(f"bits{i}") for i in range(3)]
+    leading = stage(_regrouped(signed.select("node", "units", "size", *bits), roots, "node"), "leading-shingles")
+    units = leading.select("node", "root", "size", "bits0", "bits1", "bits2", F.posexplode("units").alias("at", "unit"))
+    parts = [stage(_with_likely_partner(units.where(F.pmod("unit", F.lit(PARTS)) == part), least), "shared-shingles") for part in range(PARTS)]
+    discard(leading)
+    shared = reduce(DataFrame.union, parts)
     weight = F.sum(1 + F.col("size") / LONG).alias("weight")
     holders = (shared.groupBy("unit").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"), weight,
                                           F.min_by("at", "node").alias("at"), F.bit_xor(F.xxhash64("node")).alias("holders"))
                .where("low != high").groupBy("n", "holders").agg(F.min_by("unit", F.struct("at", "unit")).alias("unit"), F.max("weight").alias("weight")).drop("holders"))
     units = stage(shared.join(holders, "unit"), "shingles-of-several-groups")
-    discard(shared)
+    discard(*parts)
     pairs = stage(_likely(_sharing_pairs(units.where(F.col("n") <= CROWD), least), signed), "pairs-to-compare")
     crowd = units.where(F.col("n") > CROWD)
     met = pairs.select(F.explode(F.array("a", "b")).alias("node")).union(crowd.select("node")).distinct()
@@ -360,7 +385,7 @@ def near_copies(docs: DataFrame, text: str = "text", least: float = SIMILARITY)
     bodies = stage(docs.where(F.col(text).rlike(_HAS_WORD)).select(
         F.xxhash64(text).alias("node"), F.col(text).cast("binary").alias("body")).dropDuplicates(["node"]), "texts")
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(bodies))
-    sign = F.pandas_udf(lambda texts: _signed(texts, common.value, least), "bands array<long>, bytes binary, units array<long>, size long")
+    sign = F.pandas_udf(lambda texts: _signed(texts, common.value, least), "bands array<long>, bytes binary, bits array<long>, units array<long>, size long")
     signed = stage(bodies.select("node", sign("body").alias("signed")).select("node", "signed.*"), "signatures")
     banded = signed.select("node", F.posexplode("bands").alias("number", "band"))
     shared = (banded.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
